@@ -1,0 +1,19 @@
+"""Broadcast a join side only when its measured size is below a bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup sides up to this many rows are broadcast; larger ones fall back to a shuffle join.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Return ``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count stops after ``max_rows + 1`` rows, so checking a large side costs one
+    bounded scan; beyond the bound Spark plans a sort-merge or shuffled hash join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
