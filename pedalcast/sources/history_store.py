@@ -92,7 +92,7 @@ class HistoryStore:
             self.spark.sql(f"DROP TABLE IF EXISTS {view}")
 
     def months(self) -> list[int]:
-        """Partition keys present on storage (a listing, not a data scan)."""
+        """Partition keys holding data files (a listing, not a data scan)."""
         if not self.exists():
             return []
         fs, jpath = self._fs()
@@ -100,5 +100,7 @@ class HistoryStore:
         for status in fs.listStatus(jpath):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(PARTITION_COLUMN + "="):
-                keys.append(int(name.split("=", 1)[1]))
+                files = [f.getPath().getName() for f in fs.listStatus(status.getPath())]
+                if any(not (f.startswith("_") or f.startswith(".")) for f in files):
+                    keys.append(int(name.split("=", 1)[1]))
         return sorted(keys)
