@@ -283,8 +283,8 @@ def scenario_grid_forecast(spark: SparkSession, data_dir: str, month: int = 1, t
 def model_bundle_reload_scores(spark: SparkSession, data_dir: str, settings: mo.ModelSettings = mo.ModelSettings()) -> DataFrame:
     """Scores of the trained model beside those of its saved and reloaded bundle.
 
-    The fit happens in this job; the bundle is written to a new folder and loaded
-    back from storage, so the comparison covers the full save and load path.
+    The bundle is written to a new folder and loaded back from storage in a new
+    session, so the comparison covers the full save and load path.
     """
     demand = history(spark, data_dir)
     stats = fo.station_mean_demand(demand)
@@ -294,7 +294,7 @@ def model_bundle_reload_scores(spark: SparkSession, data_dir: str, settings: mo.
     live = mo.ModelBundle(model, list(settings.features), stats, profile)
     path = workspace.run_dir(spark, "bundle-roundtrip")
     mo.save_bundle(spark, path, model, list(settings.features), stats, profile)
-    reloaded = mo.load_bundle(spark, path)
+    reloaded = mo.load_bundle(spark.newSession(), path)
     valid = sc.valid_scenarios(scenarios(spark, data_dir))
     stations = analytics.station_dimension(demand)
     before = score_scenarios(live, valid, stations).select("scenario_id", "start_station_name", F.col("predicted_demand").alias("before"))
