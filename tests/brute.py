@@ -138,3 +138,55 @@ def month_hours(responses):
         for r in rows:
             out.append((month, rid, r[1], r[2], r[3], r[4], r[5], times.count(r[2]) > 1))
     return out
+
+
+def coverage_gaps(hours):
+    """hours: month_hours rows.  Rows (month, hour, reason) for every resolved month."""
+    by_time = {}
+    for month, _rid, _pos, t, temp, *_ in hours:
+        by_time.setdefault(t, []).append(temp)
+    out = []
+    for month in sorted({h[0] for h in hours}):
+        cur = dt.datetime(month.year, month.month, 1)
+        nxt = dt.datetime(month.year + (month.month == 12), month.month % 12 + 1, 1)
+        while cur < nxt:
+            temps = by_time.get(cur)
+            if temps is None:
+                out.append((month, cur, "no_row"))
+            elif all(v is None for v in temps):
+                out.append((month, cur, "null_temperature"))
+            cur += dt.timedelta(hours=1)
+    return out
+
+
+def floor_hour(t: dt.datetime) -> dt.datetime:
+    return t.replace(minute=0, second=0, microsecond=0)
+
+
+def duration(start: dt.datetime, end: dt.datetime | None):
+    if end is None:
+        return None
+    return int((end.replace(microsecond=0) - start.replace(microsecond=0)).total_seconds())
+
+
+def demand_rows(trips, weather_rows):
+    """trips: (station, lat, lng, started_at, ended_at); weather_rows: (time, temperature, precipitation, wind_speed).
+
+    Valid trips counted per (station, lat, lng, hour), left-joined to weather by equal hour.
+    """
+    counts = {}
+    for s, lat, lng, start, end in trips:
+        d = duration(start, end) if start is not None else None
+        if s is None or d is None or d < 60:
+            continue
+        key = (s, lat, lng, floor_hour(start))
+        counts[key] = counts.get(key, 0) + 1
+    by_hour = {}
+    for w in weather_rows:
+        by_hour.setdefault(w[0], []).append(w[1:])
+    out = []
+    for (s, lat, lng, h), n in counts.items():
+        dow = h.isoweekday() % 7
+        for temp, prec, wind in by_hour.get(h, [(None, None, None)]):
+            out.append((s, lat, lng, h, h.hour, dow, temp, prec, wind, n))
+    return out
