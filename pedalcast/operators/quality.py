@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.functions import timeutil as tu
 from pedalcast.operators import ingest
+from pedalcast.operators.sizing import broadcast_if_small
 
 
 def rejection_report(rides: DataFrame, min_seconds: int = ingest.MIN_TRIP_SECONDS) -> DataFrame:
@@ -16,30 +17,28 @@ def rejection_report(rides: DataFrame, min_seconds: int = ingest.MIN_TRIP_SECOND
     )
 
 
-def duplicate_rides(rides: DataFrame) -> DataFrame:
+def duplicate_rides(rides: DataFrame, max_broadcast_ids: int = 2_000_000) -> DataFrame:
     """ride_ids with two or more rows: copies, distinct files, and whether the copies agree.
 
-    Agreement ignores source_file and treats nulls as equal: the copies agree when
-    the least and greatest row struct are equal.  Two partial aggregations, no
-    collected lists, so a heavily repeated id costs no more than a light one.
+    Repeated ids are found first from the ride_id column alone (one narrow
+    shuffle); full rows are compared only for those ids.  Agreement ignores
+    source_file and treats nulls as equal: the copies agree when the least and
+    greatest row struct are equal, so no list of copies is ever collected.
     """
+    repeated = rides.groupBy("ride_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    copies = rides.join(broadcast_if_small(repeated, max_broadcast_ids), "ride_id", "inner")
     others = [c for c in rides.columns if c not in ("source_file",)]
     row = F.struct(*[F.col(c) for c in others])
-    per_file = rides.groupBy("ride_id", "source_file").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
+    per_file = copies.groupBy("ride_id", "source_file").agg(
+        F.first("copies").alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
     )
     per_id = per_file.groupBy("ride_id").agg(
-        F.sum("_n").cast("long").alias("copies"),
+        F.first("copies").cast("long").alias("copies"),
         F.count("source_file").cast("long").alias("files"),
         F.min("_lo").alias("_lo"),
         F.max("_hi").alias("_hi"),
     )
-    return per_id.where(F.col("copies") >= 2).select(
-        "ride_id",
-        "copies",
-        "files",
-        F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
-    )
+    return per_id.select("ride_id", "copies", "files", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
 
 
 def late_rides(rides: DataFrame) -> DataFrame:
@@ -64,13 +63,17 @@ def name_norm(name: F.Column) -> F.Column:
 
 
 def name_variants(rides: DataFrame) -> DataFrame:
-    """Names sharing a normalised form with another distinct name, with their use counts."""
+    """Names sharing a normalised form with another distinct name, with their use counts.
+
+    Uses are counted per name with partial aggregation; the per-name table (one
+    row per distinct name) is then windowed by normalised form.
+    """
     names = rides.select(F.explode(F.array("start_station_name", "end_station_name")).alias("name")).where(
         F.col("name").isNotNull()
     )
     uses = names.groupBy("name").agg(F.count(F.lit(1)).alias("uses")).withColumn("norm", name_norm(F.col("name")))
-    shared = uses.groupBy("norm").agg(F.count(F.lit(1)).alias("_names")).where(F.col("_names") > 1)
-    return uses.join(shared, "norm", "left_semi").select("norm", "name", "uses")
+    shared = F.count(F.lit(1)).over(Window.partitionBy("norm"))
+    return uses.select("norm", "name", "uses", shared.alias("_names")).where(F.col("_names") > 1).drop("_names")
 
 
 def coordinate_groups(counts: DataFrame) -> DataFrame:
