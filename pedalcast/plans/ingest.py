@@ -1,6 +1,6 @@
 """Ingest jobs over landed rides, trip CSV lines and weather responses.
 
-Reference SQL (DuckDB, over the tables registered as views under their names)
+Expected-result SQL (DuckDB, over the tables registered as views under their names)
 sits beside each job whose result it states exactly.
 """
 

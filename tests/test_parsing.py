@@ -70,6 +70,7 @@ def test_weather_matches_python(spark, sf001):
 
 
 def test_weather_edge_responses(spark):
+    # Made-up weather responses for the test: a repeated hour, unequal arrays, a body that is not JSON.
     def body(times, temps, n_other=None):
         n = len(times) if n_other is None else n_other
         return json.dumps({"hourly": {"time": times, "temperature_2m": temps, "precipitation": [0.0] * n,

@@ -21,6 +21,7 @@ def trips_df(spark, rows):
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_trip_cleaning(spark, zone):
+    # Made-up rides for the test, one per cleaning rule.
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
         d = T(2024, 1, 8)
