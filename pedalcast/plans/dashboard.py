@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pedalcast.operators import analytics, health
 from pedalcast.plans import workspace
 from pedalcast.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 DEFAULT_AS_OF = dt.datetime(2025, 2, 5, 12, 0)
 
 
@@ -226,15 +229,24 @@ FROM m
 def history_health_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Health card: volume, latest hour, recent rows, null failures, freshness.
 
-    The schema, stored size and preview are ``table_profile`` and ``latest_rows``;
-    ``health_report_parts`` returns all three.
+    The stored schema with its size in MiB and the preview of the newest rows are
+    reported to the log (both are bounded: one row per column, fifty rows);
+    ``health_report_parts`` returns all three as DataFrames.
     """
-    return health.health_card(history(spark, data_dir), as_of)
+    parts = health_report_parts(spark, data_dir, as_of)
+    schema = parts["schema"].orderBy("position").collect()
+    if schema:
+        log.info("demand history: %.3f MiB stored; columns %s", schema[0].size_mib,
+                 ", ".join(f"{r.column_name} {r.data_type}" for r in schema))
+    for row in parts["preview"].collect():
+        log.info("newest row: %s", row.asDict())
+    return parts["card"]
 
 
 def health_report_parts(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The health card, the stored schema with its size, and the newest rows."""
     return {
-        "card": history_health_report(spark, data_dir, as_of),
+        "card": health.health_card(history(spark, data_dir), as_of),
         "schema": table_profile(spark, data_dir),
         "preview": latest_rows(spark, data_dir),
     }
