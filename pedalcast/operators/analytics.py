@@ -109,3 +109,30 @@ def approx_station_count_by_month(demand: DataFrame, rsd: float = 0.01) -> DataF
         F.greatest(F.approx_count_distinct("start_station_name", rsd), F.lit(1)).cast("long").alias("stations"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def station_demand_drift(demand: DataFrame) -> DataFrame:
+    """Per station: mean hourly trip count in the latest stored month and in the same
+    month a year earlier, with the change and the change in percent.
+
+    Only the two months are read (a range filter each, after a one-row maximum),
+    and each station is one group of at most two partial means.
+    """
+    month = F.trunc(F.to_date("hour_timestamp"), "MM")
+    latest = demand.agg(F.max(month).alias("_latest"))
+    tagged = demand.crossJoin(F.broadcast(latest)).select(
+        "start_station_name", "trip_count", month.alias("_m"), "_latest"
+    )
+    year_ago = F.add_months(F.col("_latest"), -12)
+    both = tagged.where((F.col("_m") == F.col("_latest")) | (F.col("_m") == year_ago))
+    per = both.groupBy("start_station_name").agg(
+        F.first("_latest").alias("month"),
+        F.avg(F.when(F.col("_m") == F.col("_latest"), F.col("trip_count"))).alias("current_avg"),
+        F.avg(F.when(F.col("_m") == year_ago, F.col("trip_count"))).alias("year_ago_avg"),
+    )
+    change = F.col("current_avg") - F.col("year_ago_avg")
+    return per.select(
+        "start_station_name", "month", "current_avg", "year_ago_avg",
+        change.alias("change"),
+        F.when(F.col("year_ago_avg") > 0, change / F.col("year_ago_avg") * F.lit(100.0)).alias("pct_change"),
+    )

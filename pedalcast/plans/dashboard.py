@@ -124,6 +124,25 @@ def station_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.station_density(analytics.station_totals(history(spark, data_dir)))
 
 
+STATION_DEMAND_DRIFT_SQL = """
+WITH m AS (SELECT CAST(date_trunc('month', MAX(hour_timestamp)) AS DATE) AS latest FROM demand_history),
+t AS (SELECT d.start_station_name, CAST(date_trunc('month', d.hour_timestamp) AS DATE) AS mon, d.trip_count, m.latest
+      FROM demand_history d, m),
+p AS (SELECT start_station_name, ANY_VALUE(latest) AS month,
+             AVG(CASE WHEN mon = latest THEN trip_count END) AS current_avg,
+             AVG(CASE WHEN mon = CAST(latest - INTERVAL 12 MONTH AS DATE) THEN trip_count END) AS year_ago_avg
+      FROM t WHERE mon = latest OR mon = CAST(latest - INTERVAL 12 MONTH AS DATE) GROUP BY start_station_name)
+SELECT start_station_name, month, current_avg, year_ago_avg, current_avg - year_ago_avg AS change,
+       CASE WHEN year_ago_avg > 0 THEN (current_avg - year_ago_avg) / year_ago_avg * 100.0 END AS pct_change
+FROM p
+"""
+
+
+def station_demand_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, mean hourly demand of the latest month against the same month a year earlier."""
+    return analytics.station_demand_drift(history(spark, data_dir))
+
+
 def approx_station_count_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct stations per month (HyperLogLog++), exact rows."""
     return analytics.approx_station_count_by_month(history(spark, data_dir))
