@@ -130,7 +130,9 @@ def train_bundle(spark: SparkSession, demand: DataFrame, path: str, settings: mo
     profile = fo.station_hour_profile(demand)
     model = mo.fit(fo.training_features(demand, stats), settings)
     mo.save_bundle(spark, path, model, list(settings.features), stats, profile)
-    return mo.load_bundle(spark, path)
+    saved = mo.load_bundle(spark, path)
+    # The fitted model itself, with the lookup tables as stored.
+    return mo.ModelBundle(model, list(settings.features), saved.station_stats, saved.hourly_profile)
 
 
 def bundle_path(spark: SparkSession, data_dir: str, settings: mo.ModelSettings = mo.ModelSettings()) -> str:
@@ -287,10 +289,8 @@ def model_bundle_reload_scores(spark: SparkSession, data_dir: str, settings: mo.
     session, so the comparison covers the full save and load path.
     """
     demand = history(spark, data_dir)
-    stats = fo.station_mean_demand(demand)
-    profile = fo.station_hour_profile(demand)
-    cached = mo.load_bundle(spark, bundle_path(spark, data_dir, settings))
-    model = cached.model if cached is not None else mo.fit(fo.training_features(demand, stats), settings)
+    saved = saved_bundle(spark, data_dir, settings)
+    model, stats, profile = saved.model, saved.station_stats, saved.hourly_profile
     live = mo.ModelBundle(model, list(settings.features), stats, profile)
     path = workspace.run_dir(spark, "bundle-roundtrip")
     mo.save_bundle(spark, path, model, list(settings.features), stats, profile)
