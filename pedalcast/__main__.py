@@ -1,6 +1,6 @@
 """Command line for the scheduled jobs.
 
-    spark-submit -m pedalcast refresh  --data-dir DIR --target 2025-01 --store DIR
+    spark-submit pedalcast/__main__.py refresh --data-dir DIR --target 2025-01 --store DIR
     python -m pedalcast backfill --data-dir DIR --months 2024-10 2024-11 --store DIR
     python -m pedalcast train    --data-dir DIR --bundle DIR
     python -m pedalcast forecast --data-dir DIR --bundle DIR --out DIR
