@@ -93,14 +93,21 @@ class HistoryStore:
 
     def months(self) -> list[int]:
         """Partition keys holding data files (a listing, not a data scan)."""
-        if not self.exists():
-            return []
-        fs, jpath = self._fs()
-        keys = []
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(PARTITION_COLUMN + "="):
-                files = [f.getPath().getName() for f in fs.listStatus(status.getPath())]
-                if any(not (f.startswith("_") or f.startswith(".")) for f in files):
-                    keys.append(int(name.split("=", 1)[1]))
-        return sorted(keys)
+        return partition_keys(self.spark, self.path, PARTITION_COLUMN)
+
+
+def partition_keys(spark: SparkSession, path: str, column: str) -> list[int]:
+    """Integer values of ``column=<value>`` folders under ``path`` that hold data files."""
+    sc = spark.sparkContext
+    root = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    keys = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(column + "="):
+            files = [f.getPath().getName() for f in fs.listStatus(status.getPath())]
+            if any(not (f.startswith("_") or f.startswith(".")) for f in files):
+                keys.append(int(name.split("=", 1)[1]))
+    return sorted(keys)
