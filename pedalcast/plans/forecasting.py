@@ -211,9 +211,15 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: mo.ModelSet
 # ---------------------------------------------------------------- forecasting
 
 
-def score_scenarios(bundle: mo.ModelBundle, valid: DataFrame, stations: DataFrame) -> DataFrame:
-    """Clipped model forecasts of every valid scenario at every station, banded for the map."""
-    proxies = fo.lag_proxy_table(bundle.hourly_profile)
+def score_scenarios(bundle: mo.ModelBundle, valid: DataFrame, stations: DataFrame,
+                    proxies: DataFrame | None = None) -> DataFrame:
+    """Clipped model forecasts of every valid scenario at every station, banded for the map.
+
+    ``proxies`` is the lag stand-in table of the bundle's profile; callers scoring
+    many batches build it once and pass it in.
+    """
+    if proxies is None:
+        proxies = fo.lag_proxy_table(bundle.hourly_profile)
     feats = fo.scenario_features(valid, stations, bundle.station_stats, proxies)
     feats = feats.join(stations.select("start_station_name", F.col("start_lat").alias("_lat"), F.col("start_lng").alias("_lng")),
                        "start_station_name")
