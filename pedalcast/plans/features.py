@@ -9,7 +9,7 @@ from pedalcast.functions import features as fx
 from pedalcast.functions import timeutil as tu
 from pedalcast.operators import analytics, scenarios as sc
 from pedalcast.operators import features as fo
-from pedalcast.plans.dashboard import history
+from pedalcast.plans.dashboard import STATION_DIMENSION_SQL, history
 from pedalcast.sources.tables import read_table
 
 STATION_MEAN_DEMAND_SQL = """
@@ -222,8 +222,6 @@ def scenario_station_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scenario_base_sql() -> str:
-    from pedalcast.plans.dashboard import STATION_DIMENSION_SQL
-
     return f"""
 v AS (SELECT * FROM scenarios WHERE scenario_id IN (SELECT scenario_id FROM ({SCENARIO_VALIDATION_SQL}) WHERE is_valid)),
 st AS ({STATION_DIMENSION_SQL}),

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.functions import features as fx
 from pedalcast.functions import timeutil as tu
 from pedalcast.operators import analytics, forecast as fc, model as mo, scenarios as sc
 from pedalcast.operators import features as fo
 from pedalcast.plans import workspace
-from pedalcast.plans.dashboard import history
+from pedalcast.plans.dashboard import HISTORICAL_HOUR_BASELINE_SQL, history
 from pedalcast.plans.features import scenarios
 from pedalcast.schemas import FEATURES
 from pedalcast.sources.tables import table_path
@@ -92,14 +93,8 @@ def city_forecast_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.city_total(_profile_forecast(spark, data_dir))
 
 
-def _baseline_sql() -> str:
-    from pedalcast.plans.dashboard import HISTORICAL_HOUR_BASELINE_SQL
-
-    return HISTORICAL_HOUR_BASELINE_SQL
-
-
 FORECAST_VS_BASELINE_SQL = f"""
-WITH t AS ({CITY_FORECAST_TOTAL_SQL}), b AS ({_baseline_sql()}),
+WITH t AS ({CITY_FORECAST_TOTAL_SQL}), b AS ({HISTORICAL_HOUR_BASELINE_SQL}),
 j AS (SELECT t.scenario_id, t.total_demand, COALESCE(b.baseline, 0.0) AS baseline
       FROM t JOIN scenarios s ON s.scenario_id = t.scenario_id LEFT JOIN b ON b.hour_of_day = s.hour_of_day),
 d AS (SELECT *, total_demand - baseline AS diff,
@@ -170,8 +165,6 @@ def holdout_features(train: DataFrame, test: DataFrame) -> DataFrame:
                     "temperature", "precipitation", "trip_count"),
         stats,
     ).join(proxies, ["start_station_name", "hour_of_day"], "left")
-    from pedalcast.functions import features as fx
-
     return keyed.select(
         "trip_count",
         *fx.cyclical_columns(F.col("hour_of_day"), F.col("day_of_week"), tu.month_of_year(F.col("hour_timestamp"))),

@@ -1,29 +1,14 @@
-"""Where jobs write: folders under the session's checkpoint directory.
-
-On a cluster ``spark.checkpoint.dir`` names a shared folder; jobs read it from
-the session.  Only when it is unset (a local session) is a private folder made
-and registered as the checkpoint directory.
-"""
+"""Where jobs write: folders under the session's checkpoint directory
+(see ``pedalcast.session.checkpoint_root``)."""
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-
-def checkpoint_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="pedalcast-checkpoint-")
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+from pedalcast.session import checkpoint_root
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
