@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--data-dir", required=True)
     p.add_argument("--target", required=True, help="yyyy-MM")
     p.add_argument("--store", required=True, help="month-partitioned demand history folder")
+    p.add_argument("--archives", help="folder of landed trip zip archives (default: the trip_lines table)")
     p = sub.add_parser("backfill", help="rebuild months of the history from typed rides")
     p.add_argument("--data-dir", required=True)
     p.add_argument("--months", nargs="+", required=True)
@@ -46,7 +47,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         from pedalcast.plans import refresh
 
-        refresh.monthly_demand_refresh(spark, args.data_dir, target=args.target, store_dir=args.store)
+        refresh.monthly_demand_refresh(spark, args.data_dir, target=args.target, store_dir=args.store,
+                                       archives_dir=args.archives)
     elif args.command == "backfill":
         from pedalcast.plans import refresh
 
