@@ -15,6 +15,7 @@ from pedalcast.functions import features as fx
 from pedalcast.functions import timeutil as tu
 from pedalcast.operators import analytics, forecast as fc, model as mo, scenarios as sc
 from pedalcast.operators import features as fo
+from pedalcast.operators.sizing import broadcast_if_small
 from pedalcast.plans import workspace
 from pedalcast.plans.dashboard import HISTORICAL_HOUR_BASELINE_SQL, history
 from pedalcast.plans.features import scenarios
@@ -214,8 +215,8 @@ def score_scenarios(bundle: mo.ModelBundle, valid: DataFrame, stations: DataFram
     if proxies is None:
         proxies = fo.lag_proxy_table(bundle.hourly_profile)
     feats = fo.scenario_features(valid, stations, bundle.station_stats, proxies)
-    feats = feats.join(stations.select("start_station_name", F.col("start_lat").alias("_lat"), F.col("start_lng").alias("_lng")),
-                       "start_station_name")
+    coords = stations.select("start_station_name", F.col("start_lat").alias("_lat"), F.col("start_lng").alias("_lng"))
+    feats = feats.join(broadcast_if_small(coords, fo.MAX_STATION_ROWS), "start_station_name")
     raw = mo.predict(bundle.model, fo.model_input(feats, ["scenario_id", "start_station_name", "_lat", "_lng"], bundle.features),
                      ["scenario_id", "start_station_name", "_lat", "_lng"])
     out = raw.select(
