@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.operators import analytics, health
 from pedalcast.plans import workspace
+from pedalcast.schemas import DEMAND_COLUMNS
 from pedalcast.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -18,7 +19,9 @@ DEFAULT_AS_OF = dt.datetime(2025, 2, 5, 12, 0)
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "demand_history")
+    """The demand history's ten columns; the table may be a single file or the
+    month-partitioned store (whose partition column is not part of the data)."""
+    return read_table(spark, data_dir, "demand_history").select(*DEMAND_COLUMNS)
 
 
 STATION_TOTALS_SQL = """

@@ -72,3 +72,13 @@ def test_backfill(spark, sf001):
 def test_retention(spark, sf001):
     out = refresh.history_retention(spark, sf001, "2025-01")
     assert (2024, 1) not in months_of(out) and (2023, 12) in months_of(out)
+
+
+def test_jobs_read_the_partitioned_store(spark, sf001, tmp_path):
+    """A data folder whose history is the month-partitioned store gives the same reports."""
+    from pedalcast.plans import dashboard
+
+    folder = tmp_path / "data"
+    HistoryStore(spark, str(folder / "demand_history.parquet")).write_months(read_table(spark, sf001, "demand_history"))
+    for job in (dashboard.latest_rows, dashboard.history_duplicate_rows, dashboard.history_month_profile):
+        assert rows(job(spark, str(folder)).toPandas()) == rows(job(spark, sf001).toPandas())
