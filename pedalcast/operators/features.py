@@ -60,7 +60,7 @@ def lag_proxy_table(profile: DataFrame) -> DataFrame:
 def station_target_encoding(rows: DataFrame, stats: DataFrame) -> DataFrame:
     """Attach station_avg_demand; stations without a statistic get the mean trip_count over ``rows``."""
     overall = rows.agg(F.avg("trip_count").alias("_overall"))
-    joined = rows.join(broadcast_if_small(stats, MAX_STATION_ROWS), "start_station_name", "left")
+    joined = rows.join(broadcast_if_small(stats, MAX_STATION_ROWS, cache=True), "start_station_name", "left")
     return joined.crossJoin(F.broadcast(overall)).withColumn(
         "station_avg_demand", F.coalesce("station_avg_demand", "_overall")
     ).drop("_overall")
@@ -150,7 +150,7 @@ def scenario_station_encoding(stations: DataFrame, stats: DataFrame) -> DataFram
     """station_avg_demand for stations to score; unseen ones get the unweighted mean of station means."""
     fallback = stats.agg(F.avg("station_avg_demand").alias("_fallback"))
     joined = stations.join(
-        broadcast_if_small(stats.withColumn("_seen", F.lit(True)), MAX_STATION_ROWS), "start_station_name", "left"
+        broadcast_if_small(stats.withColumn("_seen", F.lit(True)), MAX_STATION_ROWS, cache=True), "start_station_name", "left"
     )
     return joined.crossJoin(F.broadcast(fallback)).select(
         *stations.columns,

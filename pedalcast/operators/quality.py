@@ -26,7 +26,7 @@ def duplicate_rides(rides: DataFrame, max_broadcast_ids: int = 2_000_000) -> Dat
     greatest row struct are equal, so no list of copies is ever collected.
     """
     repeated = rides.groupBy("ride_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
-    copies = rides.join(broadcast_if_small(repeated, max_broadcast_ids), "ride_id", "inner")
+    copies = rides.join(broadcast_if_small(repeated, max_broadcast_ids, cache=True), "ride_id", "inner")
     others = [c for c in rides.columns if c not in ("source_file",)]
     row = F.struct(*[F.col(c) for c in others])
     per_file = copies.groupBy("ride_id", "source_file").agg(

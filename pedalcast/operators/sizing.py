@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +10,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, cache: bool = False) -> DataFrame:
     """Return ``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count stops after ``max_rows + 1`` rows, so checking a large side costs one
-    bounded scan; beyond the bound Spark plans a sort-merge or shuffled hash join.
+    The count stops after ``max_rows + 1`` rows; beyond the bound Spark plans a
+    sort-merge or shuffled hash join.  With ``cache`` the side is kept after the
+    count, so a side derived from a large table (an aggregate of it) is computed
+    once for the check and the join; it is released again when it is too large.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    side = df.persist(StorageLevel.MEMORY_AND_DISK) if cache else df
+    n = side.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(side)
+    if cache:
+        side.unpersist()
+    return df

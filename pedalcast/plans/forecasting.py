@@ -216,7 +216,7 @@ def score_scenarios(bundle: mo.ModelBundle, valid: DataFrame, stations: DataFram
         proxies = fo.lag_proxy_table(bundle.hourly_profile)
     feats = fo.scenario_features(valid, stations, bundle.station_stats, proxies)
     coords = stations.select("start_station_name", F.col("start_lat").alias("_lat"), F.col("start_lng").alias("_lng"))
-    feats = feats.join(broadcast_if_small(coords, fo.MAX_STATION_ROWS), "start_station_name")
+    feats = feats.join(broadcast_if_small(coords, fo.MAX_STATION_ROWS, cache=True), "start_station_name")
     raw = mo.predict(bundle.model, fo.model_input(feats, ["scenario_id", "start_station_name", "_lat", "_lng"], bundle.features),
                      ["scenario_id", "start_station_name", "_lat", "_lng"])
     out = raw.select(
