@@ -86,9 +86,9 @@ def top_stations(demand: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def station_density(totals: DataFrame, max_height: float = DENSITY_MAX_HEIGHT) -> DataFrame:
     """Scale totals so the busiest station gets ``max_height``; null when the maximum is not positive."""
-    peak = totals.agg(F.max("total_trips").alias("_peak"))
-    scaled = F.when(F.col("_peak") > 0, F.col("total_trips") * F.lit(max_height) / F.col("_peak"))
-    return totals.crossJoin(F.broadcast(peak)).select(
+    peak = totals.agg(F.max("total_trips")).scalar()
+    scaled = F.when(peak > 0, F.col("total_trips") * F.lit(max_height) / peak)
+    return totals.select(
         "start_station_name", "start_lat", "start_lng", "total_trips", scaled.alias("norm_height")
     )
 
@@ -115,14 +115,12 @@ def station_demand_drift(demand: DataFrame) -> DataFrame:
     """Per station: mean hourly trip count in the latest stored month and in the same
     month a year earlier, with the change and the change in percent.
 
-    Only the two months are read (a range filter each, after a one-row maximum),
-    and each station is one group of at most two partial means.
+    The latest month is a scalar subquery; each station is one group of at most
+    two partial means.
     """
     month = F.trunc(F.to_date("hour_timestamp"), "MM")
-    latest = demand.agg(F.max(month).alias("_latest"))
-    tagged = demand.crossJoin(F.broadcast(latest)).select(
-        "start_station_name", "trip_count", month.alias("_m"), "_latest"
-    )
+    latest = demand.agg(F.max(month)).scalar()
+    tagged = demand.select("start_station_name", "trip_count", month.alias("_m"), latest.alias("_latest"))
     year_ago = F.add_months(F.col("_latest"), -12)
     both = tagged.where((F.col("_m") == F.col("_latest")) | (F.col("_m") == year_ago))
     per = both.groupBy("start_station_name").agg(

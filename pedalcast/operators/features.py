@@ -59,11 +59,9 @@ def lag_proxy_table(profile: DataFrame) -> DataFrame:
 
 def station_target_encoding(rows: DataFrame, stats: DataFrame) -> DataFrame:
     """Attach station_avg_demand; stations without a statistic get the mean trip_count over ``rows``."""
-    overall = rows.agg(F.avg("trip_count").alias("_overall"))
+    overall = rows.agg(F.avg("trip_count")).scalar()
     joined = rows.join(broadcast_if_small(stats, MAX_STATION_ROWS, cache=True), "start_station_name", "left")
-    return joined.crossJoin(F.broadcast(overall)).withColumn(
-        "station_avg_demand", F.coalesce("station_avg_demand", "_overall")
-    ).drop("_overall")
+    return joined.withColumn("station_avg_demand", F.coalesce(F.col("station_avg_demand"), overall))
 
 
 def _order_cols() -> list:
@@ -148,13 +146,13 @@ def model_input(df: DataFrame, keys: list[str] | None = None, features: list[str
 
 def scenario_station_encoding(stations: DataFrame, stats: DataFrame) -> DataFrame:
     """station_avg_demand for stations to score; unseen ones get the unweighted mean of station means."""
-    fallback = stats.agg(F.avg("station_avg_demand").alias("_fallback"))
+    fallback = stats.agg(F.avg("station_avg_demand")).scalar()
     joined = stations.join(
         broadcast_if_small(stats.withColumn("_seen", F.lit(True)), MAX_STATION_ROWS, cache=True), "start_station_name", "left"
     )
-    return joined.crossJoin(F.broadcast(fallback)).select(
+    return joined.select(
         *stations.columns,
-        F.coalesce("station_avg_demand", "_fallback").alias("station_avg_demand"),
+        F.coalesce(F.col("station_avg_demand"), fallback).alias("station_avg_demand"),
         F.coalesce("_seen", F.lit(False)).alias("is_seen"),
     )
 

@@ -181,18 +181,17 @@ def demand_model_holdout_evaluation(spark: SparkSession, data_dir: str, settings
     """RMSE on the latest stored month after training on earlier months only, beside a mean baseline."""
     demand = history(spark, data_dir)
     month = tu.month_start(F.col("hour_timestamp"))
-    last = demand.agg(F.max(month).alias("_last"))
-    tagged = demand.crossJoin(F.broadcast(last)).withColumn("_holdout", month == F.col("_last"))
-    train = tagged.where(~F.col("_holdout")).drop("_last", "_holdout")
-    test = tagged.where(F.col("_holdout")).drop("_last", "_holdout")
+    last = demand.agg(F.max(month)).scalar()
+    train = demand.where(month < last)
+    test = demand.where(month == last)
     path = workspace.keyed_dir(spark, "holdout-model", workspace.path_signature(spark, table_path(data_dir, "demand_history")), settings)
     bundle = mo.load_bundle(spark, path) or train_bundle(spark, train, path, settings)
     scored = mo.predict(bundle.model, holdout_features(train, test), ["trip_count"])
-    mean = train.agg(F.avg("trip_count").alias("_mean"))
-    return scored.crossJoin(F.broadcast(mean)).agg(
+    mean = train.agg(F.avg("trip_count")).scalar()
+    return scored.agg(
         F.count(F.lit(1)).alias("holdout_rows"),
         F.sqrt(F.avg((F.col("prediction") - F.col("trip_count")) ** 2)).alias("rmse"),
-        F.sqrt(F.avg((F.col("_mean") - F.col("trip_count")) ** 2)).alias("baseline_rmse"),
+        F.sqrt(F.avg((mean - F.col("trip_count")) ** 2)).alias("baseline_rmse"),
     )
 
 
