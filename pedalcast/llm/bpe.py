@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from unicodedata import normalize
@@ -21,7 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Words, and pieces of words, whose tokens a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
+
+#: Rows whose tokens are in memory at once.
+SLICE = 200
 
 #: Control characters that Python counts as white space and Unicode does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -40,7 +44,7 @@ class Memo(dict):
             found = self.make(key)
         if len(key) <= 64:
             if len(self) >= REMEMBERED // 2:
-                self.older = dict(self)
+                self.older = self.copy()
                 self.clear()
             self[key] = found
         return found
@@ -132,41 +136,46 @@ def read_vocabulary(path: str) -> str:
         return f.read()
 
 
-def _with_column(df: DataFrame, name: str, kind: T.DataType, make) -> DataFrame:
-    """df with column `name` set by `make(batch) -> pyarrow array`; an existing column of that name is replaced."""
-    kept = [c for c in df.columns if c.lower() != name.lower()]
+@lru_cache(maxsize=1)
+def model_of(vocabulary: str) -> BpeModel:
+    """The worker's model; its memory of pieces serves all tasks that the worker runs."""
+    return BpeModel(vocabulary)
+
+
+def _with_columns(df: DataFrame, vocabulary: str, source: str, added: dict[str, T.DataType], fill) -> DataFrame:
+    """df with the columns `fill(model, values of source)` gives; existing columns of their names are replaced."""
+    spec = df.sparkSession.sparkContext.broadcast(vocabulary)
+    kept = [c for c in df.columns if c.lower() not in [a.lower() for a in added]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fill = make()
-        for batch in batches:
-            columns = [batch.column(batch.schema.get_field_index(c)) for c in kept]
-            yield pa.RecordBatch.from_arrays([*columns, fill(batch)], names=[*kept, name])
+        model = model_of(spec.value)
+        for whole in batches:
+            for start in range(0, whole.num_rows, SLICE):
+                batch = whole.slice(start, SLICE)
+                columns = [batch.column(batch.schema.get_field_index(c)) for c in kept]
+                made = fill(model, batch.column(batch.schema.get_field_index(source)).to_pylist())
+                yield pa.RecordBatch.from_arrays([*columns, *made], names=[*kept, *added])
 
-    schema = T.StructType([df.schema[c] for c in kept] + [T.StructField(name, kind)])
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run, T.StructType([*(df.schema[c] for c in kept), *(T.StructField(*a) for a in added.items())]))
 
 
-def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """df with the token ids of each whole text in column `ids`.
+def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """df with the token ids of each whole text in column `ids` and, if named, the text they decode to in `decoded`.
 
-    A null or empty text has an empty list. Rows, repeated ones included, stay as they are and in place; a column
-    already named `ids` is replaced. `vocabulary` is the text of a tokenizer JSON file.
+    A null or empty text has an empty list. Rows, repeated ones included, stay as they are and in place; columns
+    already so named are replaced. `vocabulary` is the text of a tokenizer JSON file.
     """
-    spec = df.sparkSession.sparkContext.broadcast(vocabulary)
+    added = {ids: T.ArrayType(T.IntegerType())} | ({decoded: T.StringType()} if decoded else {})
 
-    def make():
-        model = BpeModel(spec.value)
-        return lambda batch: pa.array([model.encode(t) for t in batch.column(text).to_pylist()], pa.list_(pa.int32()))
+    def fill(model: BpeModel, texts: list[str | None]) -> list[pa.Array]:
+        tokens = [model.encode(t) for t in texts]
+        found = [pa.array(tokens, pa.list_(pa.int32()))]
+        return found + [pa.array([model.decode(t) for t in tokens], pa.string())] if decoded else found
 
-    return _with_column(df, ids, T.ArrayType(T.IntegerType()), make)
+    return _with_columns(df, vocabulary, text, added, fill)
 
 
 def decode(df: DataFrame, vocabulary: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """df with the vocabulary strings of each row's `ids` joined in column `text`; null ids give an empty text."""
-    spec = df.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def make():
-        model = BpeModel(spec.value)
-        return lambda batch: pa.array([model.decode(i or []) for i in batch.column(ids).to_pylist()], pa.string())
-
-    return _with_column(df, text, T.StringType(), make)
+    return _with_columns(df, vocabulary, ids, {text: T.StringType()},
+                         lambda model, rows: [pa.array([model.decode(i or []) for i in rows], pa.string())])

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm import bpe
+from pedalcast.llm import bpe, html_blocks, warc
+from pedalcast.session import checkpoint_root
 from pedalcast.sources.tables import read_table
 
 
@@ -16,10 +18,29 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = bpe.read_vocabulary(os.path.join(folder, "word_bpe_49k.json"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    tokens = bpe.encode(docs, vocabulary).drop("text")
-    return bpe.decode(tokens, vocabulary).select(
+    return bpe.encode(docs, vocabulary, decoded="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def warc_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as an archive gives it back: its payload's size and digest, and whether it revisits another."""
+    folder = f"{checkpoint_root(spark)}/warc-{uuid.uuid4().hex}"
+    warc.write_archive(read_table(spark, data_dir, "pages"), folder)
+    records, stored = warc.read_archive(spark, folder), F.col("payload").isNotNull()
+    return records.select(
+        "page_id",
+        F.when(stored, F.length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(stored, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_blocks.extract(pages).withColumn("n_chars", F.length("text").cast("long"))
