@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm import bpe, html_blocks, warc
+from pedalcast.llm import bpe, circulant_minhash, html_blocks, warc
 from pedalcast.session import checkpoint_root
 from pedalcast.sources.tables import read_table
 
@@ -44,3 +44,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return html_blocks.extract(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates (similarity 0.85 or more), and whether it is the one to keep."""
+    found = circulant_minhash.near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
+    return found.withColumnRenamed("component", "component_id").withColumn("kept", F.col("doc_id") == F.col("component_id"))
