@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm import bpe, circulant_minhash, html_blocks, warc
+from pedalcast.llm import bpe, circulant_minhash, html_blocks, permutation_index, toxicity, warc
 from pedalcast.session import checkpoint_root
 from pedalcast.sources.tables import read_table
 
@@ -50,3 +50,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates (similarity 0.85 or more), and whether it is the one to keep."""
     found = circulant_minhash.near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
     return found.withColumnRenamed("component", "component_id").withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding, among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return permutation_index.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Every document's toxicity score; a third of the ids never serves for training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.train(toxicity.labelled_sample(docs, labels))
+    return toxicity.score(docs, model, name="score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
