@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm import bpe, circulant_minhash, html_blocks, permutation_index, toxicity, warc
+from pedalcast.llm import bpe, circulant_minhash, html_blocks, permutation_index, radix_dedup, suffix_trees, toxicity, warc
 from pedalcast.session import checkpoint_root
 from pedalcast.sources.tables import read_table
 
@@ -66,3 +66,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7)
     model = toxicity.train(toxicity.labelled_sample(docs, labels))
     return toxicity.score(docs, model, name="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages of 35 words that occur again: words, removed words, digest of the rest."""
+    found = suffix_trees.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.col("n").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without 50-byte strings of earlier documents: bytes, removed bytes and runs, digest of the rest."""
+    found = radix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.col("n").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -50,9 +50,9 @@ def powers(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
-def words_of(texts: list[str | None], fold_case: bool = False) -> Words:
+def words_of(texts: list[str | bytes | None], fold_case: bool = False) -> Words:
     """Words `[^\\x20\\x09-\\x0D]+` of the texts' UTF-8 bytes; a null text has none."""
-    parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    parts = [t if isinstance(t, bytes) else (t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b" ".join([*parts, b""]), np.uint8)
     sizes = np.fromiter((len(p) + 1 for p in parts), np.int64, len(parts))
     space = IS_SPACE[data]
