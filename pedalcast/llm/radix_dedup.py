@@ -37,7 +37,7 @@ def remove_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text
     character) for every row. Strings are judged on the input, may overlap and never cross documents. A null text is
     empty. A null id counts as the smallest. Rows that share an id do not remove each other's text.
     """
-    def compare(table: pa.Table) -> pa.RecordBatch:
+    def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         parts = table.column("segment").to_pylist()
         sizes = np.array([len(p) for p in parts])
         windows = sizes - length + 1
@@ -46,8 +46,6 @@ def remove_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text
         alive, group = equal_windows(b"".join(parts), (np.cumsum(sizes) - sizes)[row] + offset, length)
         doc = table.column("doc").to_numpy()[row[alive]]
         found = alive[repeated(doc, np.flatnonzero(np.diff(group, prepend=-1)), True)]
-        start = table.column("start").to_numpy()[row[found]] + offset[found]
-        return pa.RecordBatch.from_arrays([pa.array(table.column("ref").to_numpy()[row[found]]), pa.array(start.astype(np.int32)),
-                                           pa.array(np.ones(len(found), np.int32))], names=["ref", "start", "windows"])
+        return row[found], offset[found]
 
     return remove(docs, id, text, Rule(words=False, window=length, anchor=min(16, length), earlier=True), compare).withColumnRenamed("id", id)

@@ -28,7 +28,7 @@ from pedalcast.llm.text_hashing import BYTE_VALUES, mix, powers, slices, words_o
 from pedalcast.session import checkpoint_root
 
 #: Characters of the texts that share a range of anchors, about; a range is settled in one piece.
-RANGE = 32 << 20
+RANGE = 8 << 20
 #: Characters whose windows are hashed at once.
 SLICE = 2 << 20
 PLACE = np.uint64((1 << 28) - 1)
@@ -47,16 +47,17 @@ class Rule:
     earlier: bool
 
 
-def symbols(texts: list[str | None], words: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Symbol values, text bounds among them, and each symbol's first and last byte + 1 in its text."""
+def symbols(texts: list[str | None], words: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Symbol values, and the texts' bounds among them."""
     if words:
         found = words_of(texts)
-        sizes = np.array([len((t or "").encode("utf-8", "surrogatepass")) + 1 for t in texts])
-        base = np.repeat(np.concatenate([[0], np.cumsum(sizes)])[:-1], np.diff(found.bounds))
-        return found.hashes, found.bounds, found.start - base, found.end - base
-    parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-    bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])
-    return BYTE_VALUES[np.frombuffer(b"".join(parts), np.uint8)], bounds, np.zeros(0), np.zeros(0)
+        return found.hashes, found.bounds
+    parts = [encoded(t) for t in texts]
+    return BYTE_VALUES[np.frombuffer(b"".join(parts), np.uint8)], np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])
+
+
+def encoded(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass")
 
 
 def segments(values: np.ndarray, bounds: np.ndarray, rule: Rule) -> tuple[np.ndarray, ...]:
@@ -110,7 +111,7 @@ def cut(batches: Iterator[pa.RecordBatch], rule: Rule, parts: int) -> Iterator[p
         docs, refs, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist()
         found = []
         for lo, hi in slices(texts, SLICE):
-            values, bounds, _, _ = symbols(texts[lo:hi], rule.words)
+            values, bounds = symbols(texts[lo:hi], rule.words)
             first, count, anchor, whole = segments(values, bounds, rule)
             text = np.searchsorted(bounds, first, side="right") - 1
             found.append((anchor | np.uint64(1), whole, docs[lo:hi][text], refs[lo:hi][text], (first - bounds[text]).astype(np.int32), count.astype(np.int32)))
@@ -134,50 +135,30 @@ def cut(batches: Iterator[pa.RecordBatch], rule: Rule, parts: int) -> Iterator[p
                                          names=["part", *LISTS])
 
 
-def by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """The rows of sorted batches in tables that hold all rows of each of their keys."""
+def by_key(batches: Iterator[pa.RecordBatch], key: str, each: bool = False) -> Iterator[pa.Table]:
+    """The rows of sorted batches in tables that hold all rows of their keys; with `each`, a table for each key."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         keys = batch.column(key).to_numpy()
         if not len(keys):
             continue
-        changes = np.flatnonzero(np.diff(keys)) + 1
-        if len(changes) or held and held[-1].column(key)[-1].as_py() != keys[0]:
-            last = int(changes[-1]) if len(changes) else 0
-            if last:
-                held.append(batch.slice(0, last))
-            yield pa.Table.from_batches(held)
-            held, batch = [], batch.slice(last)
-        held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def by_key(batches: Iterator[pa.RecordBatch], key: str, least: int = 0) -> Iterator[pa.Table]:
-    """Tables of sorted batches that end where the key changes, each with at least so many rows if there are more."""
-    held: list[pa.RecordBatch] = []
-    rows = 0
-    for batch in batches:
-        keys = batch.column(key).to_numpy()
+        changes = (np.flatnonzero(np.diff(keys)) + 1).tolist()
+        if held and held[-1].column(key)[-1].as_py() != keys[0]:
+            changes.insert(0, 0)
         start = 0
-        for end in [*(np.flatnonzero(np.diff(keys)) + 1), None] if len(keys) else []:
-            fresh = held and start == 0 and held[-1].column(key)[-1].as_py() != keys[0]
-            if (start or fresh) and rows >= least and held:
-                yield pa.Table.from_batches(held)
-                held, rows = [], 0
-            if least and end is not None and rows + end - start < least:
-                continue
-            part = batch.slice(start, None if end is None else end - start)
-            held.append(part)
-            rows += part.num_rows
-            start = end
+        for end in changes if each else changes[-1:]:
+            if end > start:
+                held.append(batch.slice(start, end - start))
+            yield pa.Table.from_batches(held)
+            held, start = [], end
+        held.append(batch.slice(start))
     if held:
         yield pa.Table.from_batches(held)
 
 
 def settle_part(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
     """Segments that are removed as a whole, and those to compare with others of their anchor."""
-    for table in by_key(batches, "part"):
+    for table in by_key(batches, "part", each=True):
         anchor, whole, doc, ref, start, count = (pa.concat_arrays([c.flatten() for c in table.column(n).chunks]).to_numpy() for n in LISTS)
         order, group, starts = groups_of(whole, anchor)
         if not len(order):
@@ -202,52 +183,61 @@ def settle_part(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.Re
 def extract(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
     """The text of each segment to compare, from documents with lists of them."""
     for batch in batches:
-        for row in batch.to_pylist():
-            data = (row["text"] or "").encode("utf-8", "surrogatepass")
-            if rule.words:
-                _, _, begin, end = symbols([row["text"]], True)
-            found = []
-            for s in row["segments"]:
-                a, b = s["start"], s["start"] + s["windows"] + rule.window - 1
-                found.append(data[begin[a]:end[b - 1]] if rule.words else data[a:b])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([s["anchor"] for s in row["segments"]], pa.int64()), pa.array([row["doc"]] * len(found), pa.int64()),
-                 pa.array([row["ref"]] * len(found), pa.int64()), pa.array([s["start"] for s in row["segments"]], pa.int32()),
-                 pa.array(found, pa.binary())], names=["anchor", "doc", "ref", "start", "segment"])
+        lists = batch.column("segments")
+        anchor, start, windows = (c.to_numpy() for c in lists.flatten().flatten())
+        row = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
+        at, pieces = 0, []
+        for text, count in zip(batch.column("text").to_pylist(), lists.value_lengths().to_pylist()):
+            data = encoded(text).split() if rule.words else encoded(text)
+            found = [data[a:a + n + rule.window - 1] for a, n in zip(start[at:at + count].tolist(), windows[at:at + count].tolist())]
+            pieces += [b" ".join(p) for p in found] if rule.words else found
+            at += count
+        yield pa.RecordBatch.from_arrays([pa.array(anchor), *(pa.array(batch.column(c).to_numpy()[row]) for c in ("doc", "ref")), pa.array(start),
+                                          pa.array(pieces, pa.binary())], names=["anchor", "doc", "ref", "start", "segment"])
+
+
+def runs_of(table: pa.Table, row: np.ndarray, offset: np.ndarray) -> pa.RecordBatch:
+    """Windows at offsets of the table's segments, neighbours as one run."""
+    order = np.lexsort((offset, row))
+    row, offset = row[order], offset[order]
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(offset) != 1)])[:len(row)])
+    row, offset, count = row[new], offset[new], np.diff(new, append=len(row))
+    start = table.column("start").to_numpy()[row] + offset
+    return pa.RecordBatch.from_arrays([pa.array(table.column("ref").to_numpy()[row]), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
+                                      names=["ref", "start", "windows"])
 
 
 def clean(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
     """Each document without the symbols that its removed windows cover."""
     for batch in batches:
-        rows = []
-        for row in batch.to_pylist():
-            data = (row["text"] or "").encode("utf-8", "surrogatepass")
-            if rule.words:
-                _, _, begin, end = symbols([row["text"]], True)
-            n = len(begin) if rule.words else len(data)
-            cover = np.zeros(n + 1, np.int32)
-            for s, count in zip(row["starts"] or [], row["counts"] or []):
-                cover[s] += 1
-                cover[s + count + rule.window - 1] -= 1
-            gone = np.concatenate([[False], np.cumsum(cover)[:n] > 0, [False]])
-            edges = np.flatnonzero(gone[1:] != gone[:-1])
-            kept_from, kept_to = np.concatenate([[0], edges[1::2]]), np.concatenate([edges[::2], [n]])
-            if rule.words:
-                at = np.flatnonzero(~gone[1:-1])
-                kept = b" ".join([data[a:b] for a, b in zip(begin[at].tolist(), end[at].tolist())])
-            else:
-                kept = b"".join([data[a:b] for a, b in zip(kept_from.tolist(), kept_to.tolist())])
-            rows.append({"id": row["id"], "n": n, "n_removed": int(gone.sum()), "n_spans": len(edges) // 2, "kept": kept})
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.int64()), ("n", pa.int64()), ("n_removed", pa.int64()),
-                                                              ("n_spans", pa.int64()), ("kept", pa.binary())]))
-
-
-def remove(docs: DataFrame, id: str, text: str, rule: Rule, compare: Callable[[pa.Table], pa.RecordBatch]) -> DataFrame:
+        n, removed, spans, kept = [], [], [], []
+        columns = (batch.column(c).to_pylist() for c in ("text", "starts", "counts"))
+        for text, starts, counts in zip(*columns):
+            data = encoded(text).split() if rule.words else encoded(text)
+            rest, gone, runs = [data], 0, 0
+            if starts:
+                rest, end = [], 0
+                for a, count in sorted(zip(starts, counts)):
+                    b = a + count + rule.window - 1
+                    if a > end or not runs:
+                        rest.append(data[end:a])
+                        gone, runs, end = gone + b - a, runs + 1, b
+                    elif b > end:
+                        gone, end = gone + b - end, b
+                rest.append(data[end:])
+            n.append(len(data))
+            removed.append(gone)
+            spans.append(runs)
+            kept.append(b" ".join([w for part in rest for w in part]) if rule.words else b"".join(rest))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c, pa.int64()) for c in (n, removed, spans)), pa.array(kept, pa.binary())],
+                                         names=["id", "n", "n_removed", "n_spans", "kept"])
+
+
+def remove(docs: DataFrame, id: str, text: str, rule: Rule, compare: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Per row of docs: id, n, n_removed and n_spans (symbols, removed ones, runs of them), and the bytes kept.
 
     `compare` takes segments (anchor, doc, ref, start, segment), all those of an anchor together, and returns the
-    windows to remove (ref, start, windows).
+    windows to remove as numbers of segments and offsets in them.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).withColumns(
@@ -264,7 +254,7 @@ def remove(docs: DataFrame, id: str, text: str, rule: Rule, compare: Callable[[p
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in by_key(batches, "anchor"):
-            yield compare(table)
+            yield runs_of(table, *compare(table))
 
     found = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compared, "ref long, start int, windows int")
     gone = settled.where("removed").select("ref", "start", "windows").unionByName(found).groupBy("ref").agg(

@@ -53,15 +53,13 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     for every row. Words lie between ASCII white space. Passages are judged on the input; all their occurrences go. A
     null text has no words. Repeated rows are repeats of each other.
     """
-    def compare(table: pa.Table) -> pa.RecordBatch:
+    def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words = words_of(table.column("segment").to_pylist())
         windows = np.diff(words.bounds) - length + 1
         row = np.repeat(np.arange(len(windows)), windows)
         offset = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
         found = deep_suffixes(words.hashes, words.bounds[row] + offset, length)
         at = np.searchsorted(words.bounds, found, side="right") - 1
-        start = table.column("start").to_numpy()[at] + found - words.bounds[at]
-        return pa.RecordBatch.from_arrays([pa.array(table.column("ref").to_numpy()[at]), pa.array(start.astype(np.int32)),
-                                           pa.array(np.ones(len(found), np.int32))], names=["ref", "start", "windows"])
+        return at, found - words.bounds[at]
 
     return remove(docs, id, text, Rule(words=True, window=length, anchor=min(12, length), earlier=False), compare).withColumnRenamed("id", id)
