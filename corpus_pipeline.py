@@ -7,11 +7,42 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pedalcast.llm import bpe
+from pedalcast.llm import bpe, circulant_minhash, edit_matching, line_alignment, toxicity
 from pedalcast.session import checkpoint_root
 from pedalcast.sources.tables import read_table
 
+#: Toxicity from which a document goes.
+TOXIC = 0.7
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that a classifier trained on the labels table does not find toxic."""
+    model = toxicity.train(toxicity.labelled_sample(docs, read_table(spark, sf_dir, "labels")))
+    return toxicity.score(docs, model, name="_toxicity").where(F.col("_toxicity") < TOXIC).drop("_toxicity")
+
+
+def cut_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the lines they share with earlier ones; those left without any text go.
+
+    n_chars, if there, is set to the new length.
+    """
+    cut = line_alignment.without_common_lines(docs).where("n_removed = 0 OR trim(text) <> ''").drop("n_lines", "n_removed")
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns) if "n_chars" in docs.columns else cut
+
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document, that with the smallest id, of each group of near duplicates; rows without an id stay."""
+    found = circulant_minhash.near_duplicates(docs)
+    copies = found.where("component < doc_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no item of the benchmark table."""
+    return edit_matching.without_items(docs, read_table(spark, sf_dir, "benchmark"))
+
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its token ids and the text they decode to."""
@@ -20,6 +51,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("toxicity", drop_toxic),
+    ("common_lines", cut_common_lines),
+    ("near_duplicates", keep_one_of_near_copies),
+    ("benchmark_leaks", drop_benchmark_leaks),
     ("tokens", tokenize),
 ]
 

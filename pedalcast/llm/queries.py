@@ -8,7 +8,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm import bpe, circulant_minhash, html_blocks, permutation_index, radix_dedup, suffix_trees, toxicity, warc
+from pedalcast.llm import (
+    bpe,
+    circulant_minhash,
+    edit_matching,
+    html_blocks,
+    line_alignment,
+    permutation_index,
+    radix_dedup,
+    suffix_trees,
+    toxicity,
+    warc,
+)
 from pedalcast.session import checkpoint_root
 from pedalcast.sources.tables import read_table
 
@@ -78,3 +89,15 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without 50-byte strings of earlier documents: bytes, removed bytes and runs, digest of the rest."""
     found = radix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.col("n").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def common_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines it shares, in order, with earlier ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_alignment.without_common_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, whole or slightly edited."""
+    found = edit_matching.matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(F.col("doc").alias("doc_id"), "item_id", "distance")

@@ -42,7 +42,7 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     owners, numbers, run = [], [], values
     for n in range(2, SIZES[-1] + 1):
         run = run[:-1] * np.uint64(0x9E3779B97F4A7C15) + values[n - 1:]
-        if n in SIZES and len(run) > 0:
+        if n in SIZES:
             whole = text[:len(run)] == text[n - 1:]
             owners.append(text[:len(run)][whole])
             numbers.append((mix(run[whole] + np.uint64(n)) >> np.uint64(64 - BITS)).astype(np.int32))
