@@ -5,16 +5,15 @@ Training and scoring share the expressions in ``pedalcast.functions.features``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.functions import features as fx
 from pedalcast.functions import timeutil as tu
-from pedalcast.operators.sizing import broadcast_if_small
 from pedalcast.schemas import DEMAND_COLUMNS, FEATURES, LAG_COLUMNS
 
-# Lookup tables keyed by station are broadcast up to this many rows.
-MAX_STATION_ROWS = 2_000_000
+# Parts that each hour's stations are dealt into when scenarios meet them.
+HOUR_PARTS = 16
 
 # Order of rows within a station: time, coordinates, then the remaining columns.
 LAG_ORDER = ["hour_timestamp", "start_lat", "start_lng"] + [
@@ -57,10 +56,10 @@ def lag_proxy_table(profile: DataFrame) -> DataFrame:
     return out.where(F.col("trip_count_rolling3").isNotNull())
 
 
-def station_target_encoding(rows: DataFrame, stats: DataFrame) -> DataFrame:
-    """Attach station_avg_demand; stations without a statistic get the mean trip_count over ``rows``."""
-    overall = rows.agg(F.avg("trip_count")).scalar()
-    joined = rows.join(broadcast_if_small(stats, MAX_STATION_ROWS, cache=True), "start_station_name", "left")
+def station_target_encoding(rows: DataFrame, stats: DataFrame, overall: Column | None = None) -> DataFrame:
+    """Attach station_avg_demand; stations without a statistic get ``overall``, by default the mean trip_count over ``rows``."""
+    overall = rows.agg(F.avg("trip_count")).scalar() if overall is None else overall
+    joined = rows.join(stats, "start_station_name", "left")
     return joined.withColumn("station_avg_demand", F.coalesce(F.col("station_avg_demand"), overall))
 
 
@@ -118,7 +117,8 @@ def training_features(demand: DataFrame, stats: DataFrame | None = None) -> Data
     if stats is None:
         stats = station_mean_demand(demand)
     d = add_lags(demand)
-    d = station_target_encoding(d, stats)
+    # The mean comes from the plain history: over rows with lags it would compute the lags twice.
+    d = station_target_encoding(d, stats, demand.agg(F.avg("trip_count")).scalar())
     return d.select(
         "start_station_name",
         "hour_timestamp",
@@ -147,9 +147,7 @@ def model_input(df: DataFrame, keys: list[str] | None = None, features: list[str
 def scenario_station_encoding(stations: DataFrame, stats: DataFrame) -> DataFrame:
     """station_avg_demand for stations to score; unseen ones get the unweighted mean of station means."""
     fallback = stats.agg(F.avg("station_avg_demand")).scalar()
-    joined = stations.join(
-        broadcast_if_small(stats.withColumn("_seen", F.lit(True)), MAX_STATION_ROWS, cache=True), "start_station_name", "left"
-    )
+    joined = stations.join(stats.withColumn("_seen", F.lit(True)), "start_station_name", "left")
     return joined.select(
         *stations.columns,
         F.coalesce(F.col("station_avg_demand"), fallback).alias("station_avg_demand"),
@@ -166,17 +164,18 @@ def station_hours(stations: DataFrame, proxies: DataFrame) -> DataFrame:
     )
 
 
-def pair_scenarios(scenarios: DataFrame, per_hour: DataFrame, max_rows: int = MAX_STATION_ROWS) -> DataFrame:
+def pair_scenarios(scenarios: DataFrame, per_hour: DataFrame) -> DataFrame:
     """Match every scenario with every station row of its hour by an equi-join on hour_of_day.
 
-    The smaller side is broadcast after a size check: the scenarios when few, or
-    else the station-hour table (24 rows per station).
+    Requests cluster at a few hours, so each hour's stations are dealt into parts and
+    every scenario meets each part: no task holds a whole busy hour, whichever join
+    Spark picks by the sides' sizes.
     """
-    s = scenarios.withColumnRenamed("hour_of_day", "_hour")
-    small = s.limit(max_rows + 1).count() <= max_rows
-    if small:
-        return per_hour.join(F.broadcast(s), per_hour["hour_of_day"] == s["_hour"]).drop("_hour")
-    return broadcast_if_small(per_hour, max_rows * 24).join(s, F.col("hour_of_day") == F.col("_hour")).drop("_hour")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOUR_PARTS - 1))).alias("_part")
+    s = scenarios.withColumnRenamed("hour_of_day", "_hour").select("*", parts)
+    p = per_hour.withColumn("_station_part", F.pmod(F.hash("start_station_name"), F.lit(HOUR_PARTS)))
+    return p.join(s, (F.col("hour_of_day") == F.col("_hour")) & (F.col("_station_part") == F.col("_part"))).drop(
+        "_hour", "_part", "_station_part")
 
 
 def scenario_lag_lookup(scenarios: DataFrame, stations: DataFrame, proxies: DataFrame) -> DataFrame:

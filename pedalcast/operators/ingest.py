@@ -11,14 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions import timeutil as tu
-from pedalcast.operators.sizing import broadcast_if_small
 from pedalcast.schemas import COUNT_KEYS, DEMAND_COLUMNS
 
 # A trip counts when it lasts at least this many seconds.
 MIN_TRIP_SECONDS = 60
 
-# Weather lookups are broadcast up to this many hourly rows (about 100 years of hours).
-MAX_WEATHER_ROWS = 1_000_000
 
 
 def duration_sec(started_at: Column, ended_at: Column) -> Column:
@@ -29,12 +26,6 @@ def with_duration(trips: DataFrame) -> DataFrame:
     return trips.withColumn("duration_sec", duration_sec(F.col("started_at"), F.col("ended_at")))
 
 
-def is_valid_trip(min_seconds: int = MIN_TRIP_SECONDS) -> Column:
-    """A start station and a duration of at least ``min_seconds``; a null duration fails."""
-    d = duration_sec(F.col("started_at"), F.col("ended_at"))
-    return F.col("start_station_name").isNotNull() & F.coalesce(d >= min_seconds, F.lit(False))
-
-
 def valid_trips(trips: DataFrame, min_seconds: int = MIN_TRIP_SECONDS) -> DataFrame:
     """Trips that count: no upper bound, no coordinate check, no de-duplication."""
     return with_duration(trips).where(
@@ -79,16 +70,16 @@ def slice_month(counts: DataFrame, year: int, month: int, ts: str = "hour_timest
     return counts.where(tu.in_month(F.col(ts), year, month))
 
 
-def attach_weather(counts: DataFrame, weather: DataFrame, max_weather_rows: int = MAX_WEATHER_ROWS) -> DataFrame:
+def attach_weather(counts: DataFrame, weather: DataFrame) -> DataFrame:
     """Left join hourly weather by equal hour; a repeated weather hour repeats the count row.
 
-    ``weather`` has columns time, temperature, precipitation, wind_speed.  It is one
-    row per hour of the covered months, so it is broadcast after a size check.
+    ``weather`` has columns time, temperature, precipitation, wind_speed, one row per
+    hour of the covered months.
     """
     w = weather.select(
         F.col("time").alias("hour_timestamp"), "temperature", "precipitation", "wind_speed"
     )
-    return counts.join(broadcast_if_small(w, max_weather_rows), "hour_timestamp", "left")
+    return counts.join(w, "hour_timestamp", "left")
 
 
 def to_demand(counts_with_weather: DataFrame) -> DataFrame:

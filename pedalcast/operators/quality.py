@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions import timeutil as tu
 from pedalcast.operators import ingest
-from pedalcast.operators.sizing import broadcast_if_small
 
 
 def rejection_report(rides: DataFrame, min_seconds: int = ingest.MIN_TRIP_SECONDS) -> DataFrame:
@@ -17,7 +16,7 @@ def rejection_report(rides: DataFrame, min_seconds: int = ingest.MIN_TRIP_SECOND
     )
 
 
-def duplicate_rides(rides: DataFrame, max_broadcast_ids: int = 2_000_000) -> DataFrame:
+def duplicate_rides(rides: DataFrame) -> DataFrame:
     """ride_ids with two or more rows: copies, distinct files, and whether the copies agree.
 
     Repeated ids are found first from the ride_id column alone (one narrow
@@ -26,7 +25,7 @@ def duplicate_rides(rides: DataFrame, max_broadcast_ids: int = 2_000_000) -> Dat
     greatest row struct are equal, so no list of copies is ever collected.
     """
     repeated = rides.groupBy("ride_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
-    copies = rides.join(broadcast_if_small(repeated, max_broadcast_ids, cache=True), "ride_id", "inner")
+    copies = rides.join(repeated, "ride_id", "inner")
     others = [c for c in rides.columns if c not in ("source_file",)]
     row = F.struct(*[F.col(c) for c in others])
     per_file = copies.groupBy("ride_id", "source_file").agg(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pedalcast.operators import analytics, health
 from pedalcast.plans import workspace
 from pedalcast.schemas import DEMAND_COLUMNS
+from pedalcast.sources.history_store import HistoryStore
 from pedalcast.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -18,9 +19,11 @@ log = logging.getLogger(__name__)
 DEFAULT_AS_OF = dt.datetime(2025, 2, 5, 12, 0)
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand history's ten columns; the table may be a single file or the
-    month-partitioned store (whose partition column is not part of the data)."""
+def history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The demand history's ten columns: the store that refreshes keep up to date if
+    ``store_dir`` names it, else the table of the data folder, a single file or a store."""
+    if store_dir:
+        return HistoryStore(spark, store_dir).read()
     return read_table(spark, data_dir, "demand_history").select(*DEMAND_COLUMNS)
 
 
@@ -251,17 +254,14 @@ FROM m
 def history_health_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Health card: volume, latest hour, recent rows, null failures, freshness.
 
-    The stored schema with its size in MiB and the preview of the newest rows are
-    reported to the log (both are bounded: one row per column, fifty rows);
-    ``health_report_parts`` returns all three as DataFrames.
+    The stored schema with its size in MiB goes to the log.  ``health_report_parts``
+    returns all parts of the report, the preview of the newest rows included.
     """
     parts = health_report_parts(spark, data_dir, as_of)
     schema = parts["schema"].orderBy("position").collect()
     if schema:
         log.info("demand history: %.3f MiB stored; columns %s", schema[0].size_mib,
                  ", ".join(f"{r.column_name} {r.data_type}" for r in schema))
-    for row in parts["preview"].collect():
-        log.info("newest row: %s", row.asDict())
     return parts["card"]
 
 
@@ -289,21 +289,17 @@ def dashboard_summaries(spark: SparkSession, demand: DataFrame, as_of: dt.dateti
 
 
 def dashboard_summaries_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                                out_dir: str | None = None) -> DataFrame:
+                                out_dir: str | None = None, store_dir: str | None = None) -> DataFrame:
     """Recompute all dashboard summaries after a refresh and store each as a small Parquet table.
 
-    The history is read once into the executors' cache, each summary is written
-    under ``out_dir`` (a new folder under the checkpoint directory by default), and
-    the result lists the summaries with their row counts.
+    Each summary scans only the columns it needs and is written under ``out_dir`` (a
+    new folder under the checkpoint directory by default); the result lists the
+    summaries with their row counts.
     """
     out_dir = out_dir or workspace.run_dir(spark, "dashboard")
-    demand = history(spark, data_dir).persist()
-    try:
-        rows = []
-        for name, df in dashboard_summaries(spark, demand, as_of).items():
-            df.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{name}")
-            stored = spark.read.parquet(f"{out_dir}/{name}")
-            rows.append((name, f"{out_dir}/{name}", stored.count()))
-    finally:
-        demand.unpersist()
+    demand = history(spark, data_dir, store_dir)
+    rows = []
+    for name, df in dashboard_summaries(spark, demand, as_of).items():
+        df.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        rows.append((name, f"{out_dir}/{name}", spark.read.parquet(f"{out_dir}/{name}").count()))
     return spark.createDataFrame(rows, "summary string, path string, rows long")

@@ -2,8 +2,8 @@
 
 Training fits the MLlib pipeline on every stored history row and saves a bundle
 (model, ordered features, station means, hourly profile).  Jobs that need a
-model load the bundle saved for the same history and settings, training it
-first when none exists, so one fit serves every forecast of a history.
+model load the newest bundle saved for the same history and settings, and refuse
+to work when there is none.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pedalcast.functions import features as fx
 from pedalcast.functions import timeutil as tu
 from pedalcast.operators import analytics, forecast as fc, model as mo, scenarios as sc
 from pedalcast.operators import features as fo
-from pedalcast.operators.sizing import broadcast_if_small
 from pedalcast.plans import workspace
 from pedalcast.plans.dashboard import HISTORICAL_HOUR_BASELINE_SQL, history
 from pedalcast.plans.features import scenarios
@@ -35,18 +34,28 @@ FROM v CROSS JOIN st LEFT JOIN p ON p.start_station_name = st.start_station_name
 """
 
 
-def _profile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def _hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stand-in forecast of every station for the 24 hours; it depends on nothing else of a scenario."""
     d = history(spark, data_dir)
-    valid = sc.valid_scenarios(scenarios(spark, data_dir)).select("scenario_id", "hour_of_day")
-    stations = analytics.station_dimension(d)
-    profile = fo.station_hour_profile(d)
-    per_hour = stations.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(23).cast("long"))).alias("hour_of_day"))
-    per_hour = per_hour.join(profile, ["start_station_name", "hour_of_day"], "left")
-    paired = fo.pair_scenarios(valid, per_hour)
-    return paired.select(
-        "scenario_id", "start_station_name", "start_lat", "start_lng",
-        F.coalesce("avg_hourly_trips", F.lit(0.0)).alias("predicted_demand"),
-    )
+    hours = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(23).cast("long"))).alias("hour_of_day")
+    per_hour = analytics.station_dimension(d).select("*", hours)
+    return per_hour.join(fo.station_hour_profile(d), ["start_station_name", "hour_of_day"], "left").withColumn(
+        "predicted_demand", F.coalesce("avg_hourly_trips", F.lit(0.0))).drop("avg_hourly_trips")
+
+
+def _valid_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sc.valid_scenarios(scenarios(spark, data_dir)).select("scenario_id", "hour_of_day")
+
+
+def _profile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fo.pair_scenarios(_valid_hours(spark, data_dir), _hourly_forecast(spark, data_dir)).select(
+        "scenario_id", "start_station_name", "start_lat", "start_lng", "predicted_demand")
+
+
+def _hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid scenario's stand-in city total, summed once for each of the 24 hours."""
+    totals = _hourly_forecast(spark, data_dir).groupBy("hour_of_day").agg(F.sum("predicted_demand").alias("total_demand"))
+    return _valid_hours(spark, data_dir).join(F.broadcast(totals), "hour_of_day").select("scenario_id", "total_demand")
 
 
 def profile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +89,10 @@ SELECT * FROM r WHERE rank <= 10
 
 def forecast_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten stations with the highest stand-in forecast per scenario."""
-    return fc.hotspots(_profile_forecast(spark, data_dir))
+    by_hour = _hourly_forecast(spark, data_dir).withColumnRenamed("hour_of_day", "scenario_id")
+    top = fc.hotspots(by_hour).withColumnRenamed("scenario_id", "hour_of_day")  # at most ten rows for each of 24 hours
+    return _valid_hours(spark, data_dir).join(F.broadcast(top), "hour_of_day").select(
+        "scenario_id", "rank", "start_station_name", "predicted_demand")
 
 
 CITY_FORECAST_TOTAL_SQL = f"""
@@ -91,7 +103,7 @@ SELECT scenario_id, SUM(predicted_demand) AS total_demand FROM f GROUP BY 1
 
 def city_forecast_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total stand-in forecast across stations per scenario."""
-    return fc.city_total(_profile_forecast(spark, data_dir))
+    return _hourly_totals(spark, data_dir)
 
 
 FORECAST_VS_BASELINE_SQL = f"""
@@ -106,15 +118,14 @@ FROM d
 """
 
 
-def _versus_baseline(spark: SparkSession, data_dir: str, forecast: DataFrame) -> DataFrame:
-    valid = sc.valid_scenarios(scenarios(spark, data_dir)).select("scenario_id", "hour_of_day")
-    baseline = analytics.historical_hour_baseline(history(spark, data_dir))
-    return fc.versus_baseline(fc.city_total(forecast), valid, baseline)
+def _versus_baseline(spark: SparkSession, data_dir: str, totals: DataFrame, store_dir: str | None = None) -> DataFrame:
+    baseline = analytics.historical_hour_baseline(history(spark, data_dir, store_dir))
+    return fc.versus_baseline(totals, _valid_hours(spark, data_dir), baseline)
 
 
 def forecast_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scenario's stand-in city total against the historical baseline of its hour."""
-    return _versus_baseline(spark, data_dir, _profile_forecast(spark, data_dir))
+    return _versus_baseline(spark, data_dir, _hourly_totals(spark, data_dir))
 
 
 # ---------------------------------------------------------------- training
@@ -136,21 +147,24 @@ def bundle_path(spark: SparkSession, data_dir: str, settings: mo.ModelSettings =
     return workspace.keyed_dir(spark, "model", source, settings)
 
 
+class ModelMissing(RuntimeError):
+    """No saved model exists where one is required."""
+
+
 def saved_bundle(spark: SparkSession, data_dir: str, settings: mo.ModelSettings = mo.ModelSettings(),
-                 train_if_missing: bool = True) -> mo.ModelBundle | None:
-    """The bundle saved for this history and settings; trained and saved first if absent."""
-    path = bundle_path(spark, data_dir, settings)
+                 bundle_dir: str | None = None) -> mo.ModelBundle:
+    """The bundle at ``bundle_dir``, by default the one saved for this history and settings."""
+    path = bundle_dir or bundle_path(spark, data_dir, settings)
     bundle = mo.load_bundle(spark, path)
-    if bundle is None and train_if_missing:
-        bundle = train_bundle(spark, history(spark, data_dir), path, settings)
+    if bundle is None:
+        raise ModelMissing(f"no saved model at {path}")
     return bundle
 
 
 def demand_model_training(spark: SparkSession, data_dir: str, settings: mo.ModelSettings = mo.ModelSettings()) -> DataFrame:
     """Train on all stored history, save the bundle, and return in-sample predictions per row."""
     demand = history(spark, data_dir)
-    path = bundle_path(spark, data_dir, settings)
-    bundle = mo.load_bundle(spark, path) or train_bundle(spark, demand, path, settings)
+    bundle = train_bundle(spark, demand, bundle_path(spark, data_dir, settings), settings)
     feats = fo.training_features(demand, bundle.station_stats)
     keys = ["start_station_name", "start_lat", "start_lng", "hour_timestamp", "trip_count"]
     return mo.predict(bundle.model, feats.select(*keys, *[c for c in FEATURES if c not in keys]), keys)
@@ -204,58 +218,59 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: mo.ModelSet
 # ---------------------------------------------------------------- forecasting
 
 
+PARAMETERS = ["hour_of_day", "day_of_week", "month", "temperature", "is_raining"]
+
+
 def score_scenarios(bundle: mo.ModelBundle, valid: DataFrame, stations: DataFrame,
                     proxies: DataFrame | None = None) -> DataFrame:
     """Clipped model forecasts of every valid scenario at every station, banded for the map.
 
-    ``proxies`` is the lag stand-in table of the bundle's profile; callers scoring
-    many batches build it once and pass it in.
+    Scenarios with equal parameters are scored once.  ``proxies`` is the lag stand-in
+    table of the bundle's profile; callers scoring many batches build it once and pass
+    it in.
     """
     if proxies is None:
         proxies = fo.lag_proxy_table(bundle.hourly_profile)
-    feats = fo.scenario_features(valid, stations, bundle.station_stats, proxies)
-    coords = stations.select("start_station_name", F.col("start_lat").alias("_lat"), F.col("start_lng").alias("_lng"))
-    feats = feats.join(broadcast_if_small(coords, fo.MAX_STATION_ROWS, cache=True), "start_station_name")
-    raw = mo.predict(bundle.model, fo.model_input(feats, ["scenario_id", "start_station_name", "_lat", "_lng"], bundle.features),
-                     ["scenario_id", "start_station_name", "_lat", "_lng"])
-    out = raw.select(
-        "scenario_id", "start_station_name", F.col("_lat").alias("start_lat"), F.col("_lng").alias("start_lng"),
-        fc.clip_prediction(F.col("prediction")).alias("predicted_demand"),
-    )
-    return fc.tiers(out)
-
-
-class ModelMissing(RuntimeError):
-    """No saved model exists where one is required."""
+    # Zero added to a temperature makes -0.0 and 0.0 one value.
+    keyed = valid.select("scenario_id", *PARAMETERS).withColumn("temperature", F.col("temperature") + F.lit(0.0))
+    sets = keyed.groupBy(*PARAMETERS).agg(F.min("scenario_id").alias("_first"))
+    feats = fo.scenario_features(sets.withColumnRenamed("_first", "scenario_id"), stations, bundle.station_stats, proxies)
+    keys = ["scenario_id", "start_station_name", "start_lat", "start_lng"]
+    inputs = fo.model_input(feats, keys, [f for f in bundle.features if f not in keys])
+    scored = mo.predict(bundle.model, inputs, keys).withColumnRenamed("scenario_id", "_first")
+    members = keyed.join(sets, PARAMETERS).select("scenario_id", "_first")
+    return fc.tiers(members.join(scored, "_first").select(*keys, fc.clip_prediction(F.col("prediction")).alias("predicted_demand")))
 
 
 def forecast_report(spark: SparkSession, data_dir: str, bundle_dir: str | None = None,
-                    settings: mo.ModelSettings = mo.ModelSettings()) -> dict[str, DataFrame]:
-    """Forecast, rejected scenarios, city totals against the baseline, and hotspots.
+                    settings: mo.ModelSettings = mo.ModelSettings(), out_dir: str | None = None,
+                    store_dir: str | None = None) -> dict[str, DataFrame]:
+    """Forecast, rejected scenarios, city totals against the baseline, and hotspots, stored under ``out_dir``.
 
-    With ``bundle_dir`` the saved model there is used and its absence is an error;
-    otherwise the bundle saved for this history is used, trained if needed.
+    The model is the one saved at ``bundle_dir``, by default the one saved for this
+    history; without it nothing is scored and ModelMissing is raised.  Scenarios are
+    scored once; the other reports read the stored forecast.
     """
-    if bundle_dir is not None:
-        bundle = mo.load_bundle(spark, bundle_dir)
-        if bundle is None:
-            raise ModelMissing(f"no saved model at {bundle_dir}")
-    else:
-        bundle = saved_bundle(spark, data_dir, settings)
+    bundle = saved_bundle(spark, data_dir, settings, bundle_dir)
+    out_dir = out_dir or workspace.run_dir(spark, "forecast")
     checked = sc.validate(scenarios(spark, data_dir))
-    valid = checked.where("is_valid").drop("reason", "is_valid")
-    stations = analytics.station_dimension(history(spark, data_dir))
-    forecast = score_scenarios(bundle, valid, stations)
+    stations = analytics.station_dimension(history(spark, data_dir, store_dir))
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    forecast = stored("forecast", score_scenarios(bundle, checked.where("is_valid").drop("reason", "is_valid"), stations))
     return {
         "forecast": forecast,
-        "rejected": checked.where(~F.col("is_valid")).select("scenario_id", "reason"),
-        "versus_baseline": _versus_baseline(spark, data_dir, forecast),
-        "hotspots": fc.hotspots(forecast),
+        "rejected": stored("rejected", checked.where(~F.col("is_valid")).select("scenario_id", "reason")),
+        "versus_baseline": stored("versus_baseline", _versus_baseline(spark, data_dir, fc.city_total(forecast), store_dir)),
+        "hotspots": stored("hotspots", fc.hotspots(forecast)),
     }
 
 
 def scenario_forecast(spark: SparkSession, data_dir: str, settings: mo.ModelSettings = mo.ModelSettings()) -> DataFrame:
-    """Model forecast of every valid scenario at every station, banded for the map."""
+    """Model forecast of every valid scenario at every station, banded for the map; its reports are stored beside it."""
     return forecast_report(spark, data_dir, settings=settings)["forecast"]
 
 
@@ -284,15 +299,12 @@ def scenario_grid_forecast(spark: SparkSession, data_dir: str, month: int = 1, t
 def model_bundle_reload_scores(spark: SparkSession, data_dir: str, settings: mo.ModelSettings = mo.ModelSettings()) -> DataFrame:
     """Scores of the trained model beside those of its saved and reloaded bundle.
 
-    The bundle is written to a new folder and loaded back from storage in a new
-    session, so the comparison covers the full save and load path.
+    The model is fitted here and stays in memory; the bundle is loaded from storage in
+    a new session, so the comparison covers the full save and load path.
     """
     demand = history(spark, data_dir)
-    saved = saved_bundle(spark, data_dir, settings)
-    model, stats, profile = saved.model, saved.station_stats, saved.hourly_profile
-    live = mo.ModelBundle(model, list(settings.features), stats, profile)
     path = workspace.run_dir(spark, "bundle-roundtrip")
-    mo.save_bundle(spark, path, model, list(settings.features), stats, profile)
+    live = train_bundle(spark, demand, path, settings)
     reloaded = mo.load_bundle(spark.newSession(), path)
     valid = sc.valid_scenarios(scenarios(spark, data_dir))
     stations = analytics.station_dimension(demand)

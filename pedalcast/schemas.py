@@ -22,12 +22,6 @@ DEMAND_COLUMNS = [f.name for f in DEMAND_SCHEMA.fields]
 # Grain of hourly counts.
 COUNT_KEYS = ["start_station_name", "start_lat", "start_lng", "hour_timestamp"]
 
-# The five trip fields the demand uses.
-TRIP_FIELDS = ["start_station_name", "start_lat", "start_lng", "started_at", "ended_at"]
-
-# Hourly weather after flattening a response.
-WEATHER_COLUMNS = ["time", "temperature", "precipitation", "wind_speed"]
-
 # Model input, in the model's fixed order.
 FEATURES = [
     "hour_sin", "hour_cos", "day_sin", "day_cos", "month_sin", "month_cos",
@@ -35,7 +29,6 @@ FEATURES = [
     "start_lat", "start_lng",
     "trip_count_lag1", "trip_count_lag2", "trip_count_lag3", "trip_count_rolling3",
 ]
-LABEL = "trip_count"
 LAG_COLUMNS = ["trip_count_lag1", "trip_count_lag2", "trip_count_lag3", "trip_count_rolling3"]
 
 # What-if scenario fields.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -10,14 +11,16 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is only read.
-    Only when the session names none (a local session) is a private folder made
-    and registered as the checkpoint directory.
+    On a cluster ``spark.checkpoint.dir`` must name a shared folder, which is only
+    read; without one a RuntimeError is raised, as executors could not see a private
+    folder.  A local session that names none gets a private folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not root:
         root = sc.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="pedalcast-checkpoint-")
     if not sc.getCheckpointDir():

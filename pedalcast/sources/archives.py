@@ -4,8 +4,8 @@ The archive listing comes from Spark's ``binaryFile`` source with only the path
 and length selected, so no archive content passes through Spark rows.  Each
 task opens its archives through ``pyarrow.fs`` (local, HDFS or S3 URIs), reads
 the members that the refresh uses, and yields their lines in bounded batches,
-so memory stays flat however large a member is.  A zip is not splittable, so
-parallelism comes from the number of archives: one archive per task.
+so memory stays flat however large a member is.  Members are listed first and then
+spread over the tasks, so a yearly archive is read by as many tasks as it has months.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -38,31 +39,29 @@ def _open(path: str):
     return filesystem.open_input_file(inner)
 
 
-def _lines(archive_path: str, batch_lines: int, all_members: bool) -> Iterator[pd.DataFrame]:
-    name = archive_path.rstrip("/").rsplit("/", 1)[-1]
-    with _open(archive_path) as raw, zipfile.ZipFile(raw) as zf:
-        for info in zf.infolist():
-            if info.is_dir() or not (all_members or is_trip_member_name(info.filename)):
-                continue
-            buf_no, buf_line = [], []
-            with zf.open(info) as member:
-                text = io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="")
-                for n, line in enumerate(text, start=1):
-                    buf_no.append(n)
-                    buf_line.append(line.rstrip("\r\n"))
-                    if len(buf_no) >= batch_lines:
-                        yield pd.DataFrame({"archive": name, "member": info.filename, "line_no": buf_no, "line": buf_line})
-                        buf_no, buf_line = [], []
-            if buf_no:
-                yield pd.DataFrame({"archive": name, "member": info.filename, "line_no": buf_no, "line": buf_line})
+def _members(path: str, all_members: bool) -> list[str]:
+    with _open(path) as raw, zipfile.ZipFile(raw) as zf:
+        return [i.filename for i in zf.infolist() if not i.is_dir() and (all_members or is_trip_member_name(i.filename))]
+
+
+def _lines(path: str, name: str, member: str, batch_lines: int) -> Iterator[pd.DataFrame]:
+    with _open(path) as raw, zipfile.ZipFile(raw) as zf, zf.open(member) as data:
+        lines = enumerate(io.TextIOWrapper(data, encoding="utf-8", newline=""), start=1)
+        try:
+            while batch := list(islice(lines, batch_lines)):
+                yield pd.DataFrame({"archive": name, "member": member, "line_no": [n for n, _ in batch],
+                                    "line": [line.rstrip("\r\n") for _, line in batch]})
+        except UnicodeDecodeError as err:
+            raise ValueError(f"{member} in {path} is not UTF-8 text: {err}") from err
 
 
 def expand_archives(spark: SparkSession, folder: str, pattern: str = "*.zip", batch_lines: int = BATCH_LINES,
                     all_members: bool = False) -> DataFrame:
     """Lines of the trip CSV members of every archive under ``folder`` (sub-folders included).
 
-    Returns ``archive, member, line_no, line`` with ``archive`` the archive's file
-    name, the same shape as landed CSV lines, ready for ``trip_csv``.
+    Returns ``archive, member, line_no, line`` with ``archive`` the archive's path
+    below the folder, the same shape as landed CSV lines, ready for ``trip_csv``.  A
+    member that is not UTF-8 text fails the job, naming it.
     """
     ship_package_by_value()
     listing = (
@@ -72,12 +71,19 @@ def expand_archives(spark: SparkSession, folder: str, pattern: str = "*.zip", ba
         .load(folder)
         .select("path")
     )
-    n = max(1, listing.count())
-    paths = listing.repartition(n)
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath().rstrip("/")
 
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path in pdf["path"]:
-                yield from _lines(path, batch_lines, all_members)
+                inner = path.split(root + "/", 1)[-1]
+                yield pd.DataFrame([(path, inner, m) for m in _members(path, all_members)], columns=["path", "archive", "member"])
+
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, name, member in pdf.itertuples(index=False):
+                yield from _lines(path, name, member, batch_lines)
 
-    return paths.mapInPandas(expand, LINES_SCHEMA)
+    members = listing.repartition(max(1, listing.count())).mapInPandas(names, "path string, archive string, member string")
+    return members.repartition(2 * spark.sparkContext.defaultParallelism, "path", "member").mapInPandas(expand, LINES_SCHEMA)

@@ -48,19 +48,14 @@ class HistoryStore:
         stored = T.StructType(DEMAND_SCHEMA.fields + [T.StructField(PARTITION_COLUMN, T.IntegerType())])
         return self.spark.read.schema(stored).parquet(self.path).select(*DEMAND_COLUMNS)
 
-    def read_with_months(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], DEMAND_SCHEMA).withColumn(PARTITION_COLUMN, F.lit(None).cast("int"))
-        return self.spark.read.parquet(self.path)
-
-    def write_months(self, demand: DataFrame, files_per_month: int | None = None) -> None:
+    def write_months(self, demand: DataFrame) -> None:
         """Replace exactly the months present in ``demand``; other months are untouched.
 
-        Rows are clustered by month and sorted newest hour first within each file.
+        Rows are rebalanced by month first: Spark merges small parts of a month and
+        splits large ones, so a month has few files of even size.  Within each file
+        rows are sorted newest hour first.
         """
-        df = with_partition_key(demand)
-        if files_per_month:
-            df = df.repartition(files_per_month, PARTITION_COLUMN)
+        df = with_partition_key(demand).hint("rebalance", PARTITION_COLUMN)
         (
             df.sortWithinPartitions(PARTITION_COLUMN, F.col("hour_timestamp").desc(), "start_station_name")
             .write.mode("overwrite")

@@ -93,3 +93,56 @@ def test_weather_edge_responses(spark):
     assert sorted(r.is_repeated for r in hours) == [False, True, True]
     gaps = weather.coverage_gaps(weather.month_weather_hours(df)).collect()
     assert len(gaps) == 30 * 24 - 2
+
+
+def test_long_and_odd_fields(spark):
+    """Fields of any length, a quote left open, and commas inside a quoted stretch in the middle of a field."""
+    from pyspark.sql import functions as F
+
+    from pedalcast.sources import trip_csv
+
+    long = "x," * 100_000
+    cases = {f'a,"{long}",b': ["a", long, "b"], f'a,"{long}': ["a", long], 'ab"c,d"e,x': ['ab"c,d"e', "x"],
+             '"' + '""' * 50_000 + '",z': ['"' * 50_000, "z"], ",": ["", ""], "": [""]}
+    df = spark.createDataFrame([(k,) for k in cases], "line string").select("line", trip_csv.split_csv(F.col("line")).alias("f"))
+    assert {r.line: r.f for r in df.collect()} == cases
+
+
+def test_members_without_a_header_are_quarantined(spark):
+    from pedalcast.sources import trip_csv
+
+    head = "start_station_name,started_at,ended_at,start_lat,start_lng"
+    good = "A,2025-01-01 08:00:00,2025-01-01 08:10:00,40.1,-73.9"
+    rows = [("a.zip", "1.csv", 1, head), ("a.zip", "1.csv", 1, head), ("a.zip", "1.csv", 2, good), ("a.zip", "2.csv", 2, good), ("a.zip", "2.csv", 3, "")]
+    lines = spark.createDataFrame(rows, "archive string, member string, line_no long, line string")
+    assert [(r.member, r.line_no) for r in trip_csv.scan_trips(lines).collect()] == [("1.csv", 2)]
+    assert sorted((r.member, r.line_no, r.reason) for r in trip_csv.quarantine(lines).collect()) == [("2.csv", 2, "field_count"), ("2.csv", 3, "empty")]
+
+
+def test_archives_of_one_name_in_two_folders(spark, tmp_path):
+    import zipfile
+
+    from pedalcast.sources.archives import expand_archives
+
+    for year in ("2024", "2025"):
+        (tmp_path / year).mkdir()
+        with zipfile.ZipFile(tmp_path / year / "01.zip", "w") as z:
+            z.writestr("a.csv", f"h\n{year}\n")
+            z.writestr("b.csv", "h\n")
+    got = sorted(tuple(r) for r in expand_archives(spark, str(tmp_path)).collect())
+    assert got == sorted((f"{y}/01.zip", m, n, t) for y in ("2024", "2025") for m, n, t in [("a.csv", 1, "h"), ("a.csv", 2, y), ("b.csv", 1, "h")])
+
+
+def test_checkpoint_folder_must_be_shared_on_a_cluster(tmp_path):
+    from unittest.mock import Mock
+
+    import pytest
+
+    from pedalcast.session import checkpoint_root
+
+    cluster = Mock()
+    cluster.conf.get.return_value = None
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    for cluster.sparkContext.master in ("yarn", "spark://host:7077", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            checkpoint_root(cluster)

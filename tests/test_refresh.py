@@ -66,7 +66,50 @@ def test_backfill(spark, sf001):
     hist = read_table(spark, sf001, "demand_history")
     outside = ~((F.year("hour_timestamp") == 2024) & F.month("hour_timestamp").isin(10, 12))
     assert rows(out.where(outside).toPandas()) == rows(hist.where(outside).toPandas())
-    assert out.where(~outside).agg(F.sum("trip_count")).first()[0] > hist.where(~outside).agg(F.sum("trip_count")).first()[0]
+    # The rebuilt months equal a plain count of the rides, month by month.
+    rides = read_table(spark, sf001, "rides").toPandas()
+    seconds = rides.ended_at.dt.floor("s") - rides.started_at.dt.floor("s")
+    good = rides[rides.start_station_name.notna() & (seconds.dt.total_seconds() >= 60)]
+    good = good.assign(hour_timestamp=good.started_at.dt.floor("h"))
+    good = good[(good.hour_timestamp.dt.year == 2024) & good.hour_timestamp.dt.month.isin([10, 12])]
+    keys = ["start_station_name", "start_lat", "start_lng", "hour_timestamp"]
+    want = good.groupby(keys, dropna=False).size().reset_index(name="trip_count")
+    assert rows(out.where(~outside).select(*keys, "trip_count").toPandas()) == rows(want)
+
+
+def test_backfill_of_a_month_listed_twice(spark, sf001):
+    once = refresh.demand_backfill_from_rides(spark, sf001, months=("2024-10",))
+    assert refresh.demand_backfill_from_rides(spark, sf001, months=("2024-10", "2024-10")).count() == once.count()
+
+
+def test_months_have_few_files(spark, sf001, tmp_path):
+    HistoryStore(spark, str(tmp_path / "s")).write_months(read_table(spark, sf001, "demand_history").repartition(32))
+    assert all(len(list(m.glob("part-*"))) == 1 for m in (tmp_path / "s").glob("year_month=*"))
+
+
+def test_two_refreshes_share_one_history(spark, sf001, tmp_path):
+    """Refresh two months in a row from the command line; training and the dashboard see both."""
+    from pedalcast.__main__ import main
+
+    data, store, bundle = tmp_path / "data", tmp_path / "store", str(tmp_path / "bundle")
+    data.mkdir()
+    for name in ("trip_lines", "weather_responses", "scenarios", "demand_history"):
+        (data / f"{name}.parquet").symlink_to(f"{sf001}/{name}.parquet")
+    main(["refresh", "--data-dir", str(data), "--target", "2025-01", "--store", str(store)])
+    untouched = {p: p.stat().st_mtime_ns for p in store.glob("year_month=2024*/part-*")}
+    # The next month's landing is made up for the test: January's lines with February's dates.
+    (data / "trip_lines.parquet").unlink()
+    lines = spark.read.parquet(f"{sf001}/trip_lines.parquet").withColumn("line", F.regexp_replace("line", "2025-01-", "2025-02-"))
+    lines.write.parquet(str(data / "trip_lines.parquet"))
+    main(["refresh-retrain", "--data-dir", str(data), "--target", "2025-02", "--store", str(store), "--bundle", bundle, "--trees", "2"])
+    months = HistoryStore(spark, str(store)).months()
+    assert {202501, 202502} <= set(months) and 202402 not in months
+    assert all(p.stat().st_mtime_ns == t for p, t in untouched.items() if "202402" not in str(p))
+    main(["dashboard", "--data-dir", str(data), "--store", str(store), "--out", str(tmp_path / "dash")])
+    latest = spark.read.parquet(str(tmp_path / "dash/health")).first()
+    assert (latest.last_update.year, latest.last_update.month) == (2025, 2)
+    main(["forecast", "--data-dir", str(data), "--store", str(store), "--bundle", bundle, "--out", str(tmp_path / "out")])
+    assert {p.name for p in (tmp_path / "out").iterdir()} == {"forecast", "rejected", "versus_baseline", "hotspots"}
 
 
 def test_retention(spark, sf001):
