@@ -7,7 +7,8 @@ windows have equal anchors, and neighbouring windows mostly share one. The windo
    anchor occurs nowhere else in none. Copies are settled where they are read, so a text with many copies sends one
    segment from each task, and large parts of a corpus need no further look.
 2. What remains are segments that share an anchor but differ, as at the edges of a repeated passage. Only they are cut
-   from the texts and sent, by anchor, to the operator's own comparison.
+   from the texts and sent, by anchor, to the operator's own comparison. Where a very common line or phrase gives an
+   anchor many different segments, each of their windows is sent by its own content instead, once from each task.
 3. `remove` unites the repeated windows of each text and cuts them out.
 
 A document is known by a hash of its id and text, so rows that repeat an id with another text stay apart.
@@ -18,9 +19,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +33,14 @@ from pedalcast.session import checkpoint_root
 
 #: Characters of the texts that share a range of anchors, about; a range is settled in one piece.
 RANGE = 8 << 20
+#: Different segments from which an anchor counts as common.
+COMMON = 1000
 #: Characters whose windows are hashed at once.
 SLICE = 2 << 20
 PLACE = np.uint64((1 << 28) - 1)
 LISTS = ["anchor", "whole", "doc", "ref", "start", "windows"]
 SEGMENTS = "part int, " + ", ".join(f"{c} array<{'int' if c in ('start', 'windows') else 'long'}>" for c in LISTS)
-SETTLED = "anchor long, doc long, ref long, start int, windows int, removed boolean"
+SETTLED = "anchor long, doc long, ref long, start int, windows int, removed boolean, common boolean"
 
 
 @dataclass(frozen=True)
@@ -156,7 +162,7 @@ def by_key(batches: Iterator[pa.RecordBatch], key: str, each: bool = False) -> I
         yield pa.Table.from_batches(held)
 
 
-def settle_part(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
+def settle_part(batches: Iterator[pa.RecordBatch], rule: Rule, common: int) -> Iterator[pa.RecordBatch]:
     """Segments that are removed as a whole, and those to compare with others of their anchor."""
     for table in by_key(batches, "part", each=True):
         anchor, whole, doc, ref, start, count = (pa.concat_arrays([c.flatten() for c in table.column(n).chunks]).to_numpy() for n in LISTS)
@@ -166,7 +172,8 @@ def settle_part(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.Re
         anchor, doc, ref, start, count = (c[order] for c in (anchor, doc, ref, start, count))
         gone = repeated(doc, starts, rule.earlier)
         kinds = np.cumsum(np.diff(anchor[starts], prepend=anchor[0]) != 0)  # the anchor of each group, by number
-        compared = (np.bincount(kinds)[kinds] > 1)[group] & (anchor != 0)
+        variants = np.bincount(kinds)[kinds][group]
+        compared = (variants > 1) & (anchor != 0)
         if rule.earlier:
             compared &= ~gone
         else:
@@ -176,24 +183,39 @@ def settle_part(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.Re
         gone |= anchor == 0
         keep = np.flatnonzero(gone | compared)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor[keep], mask=~compared[keep]), *(pa.array(c[keep]) for c in (doc, ref, start, count, gone))],
-            names=["anchor", "doc", "ref", "start", "windows", "removed"])
+            [pa.array(anchor[keep], mask=~compared[keep]), *(pa.array(c[keep]) for c in (doc, ref, start, count, gone, variants > common))],
+            names=["anchor", "doc", "ref", "start", "windows", "removed", "common"])
 
 
 def extract(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
-    """The text of each segment to compare, from documents with lists of them."""
+    """The text of each segment to compare, from documents with lists of them.
+
+    Segments of common anchors come as single windows, equal ones once; a window that is settled by the others at hand
+    has no text.
+    """
     for batch in batches:
+        rows: list[tuple[int, int, int, int, bytes | None]] = []
+        windows: dict[bytes, list[tuple[int, int, int]]] = {}
         lists = batch.column("segments")
-        anchor, start, windows = (c.to_numpy() for c in lists.flatten().flatten())
-        row = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
-        at, pieces = 0, []
-        for text, count in zip(batch.column("text").to_pylist(), lists.value_lengths().to_pylist()):
-            data = encoded(text).split() if rule.words else encoded(text)
-            found = [data[a:a + n + rule.window - 1] for a, n in zip(start[at:at + count].tolist(), windows[at:at + count].tolist())]
-            pieces += [b" ".join(p) for p in found] if rule.words else found
-            at += count
-        yield pa.RecordBatch.from_arrays([pa.array(anchor), *(pa.array(batch.column(c).to_numpy()[row]) for c in ("doc", "ref")), pa.array(start),
-                                          pa.array(pieces, pa.binary())], names=["anchor", "doc", "ref", "start", "segment"])
+        fields = zip(*(c.to_pylist() for c in lists.flatten().flatten()))
+        for doc, ref, text, count in zip(*(batch.column(c).to_pylist() for c in ("doc", "ref", "text")), lists.value_lengths().to_pylist()):
+            data, joint = (encoded(text).split(), b" ".join) if rule.words else (encoded(text), bytes)
+            for anchor, start, n, common in islice(fields, count):
+                if common:
+                    for at in range(start, start + n):
+                        windows.setdefault(joint(data[at:at + rule.window]), []).append((doc, ref, at))
+                else:
+                    rows.append((anchor, doc, ref, start, joint(data[start:start + n + rule.window - 1])))
+        for window, places in windows.items():
+            least, anchor = min(places)[0], xxhash.xxh3_64_intdigest(window) - (1 << 63)
+            for i, (doc, ref, at) in enumerate(places):
+                if doc > least if rule.earlier else len(places) > 1:
+                    rows.append((ref, doc, ref, at, None))
+                if doc == least if rule.earlier else i == 0:
+                    rows.append((anchor, doc, ref, at, window))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)],
+                                         names=["anchor", "doc", "ref", "start", "segment"])
 
 
 def runs_of(table: pa.Table, row: np.ndarray, offset: np.ndarray) -> pa.RecordBatch:
@@ -243,18 +265,24 @@ def remove(docs: DataFrame, id: str, text: str, rule: Rule, compare: Callable[[p
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).withColumns(
         {"doc": F.coalesce("id", F.lit(-(1 << 63))), "ref": F.xxhash64("id", "text")})
     parts = 1 + (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // RANGE
+    common = COMMON
     folder = f"{checkpoint_root(spark)}/segments-{uuid.uuid4().hex}"
     (rows.select("doc", "ref", "text").mapInArrow(lambda b: cut(b, rule, parts), SEGMENTS).repartition("part").sortWithinPartitions("part")
-     .mapInArrow(lambda b: settle_part(b, rule), SETTLED).write.parquet(folder))
+     .mapInArrow(lambda b: settle_part(b, rule, common), SETTLED).write.parquet(folder))
     settled = spark.read.schema(SETTLED).parquet(folder)
     texts = rows.select("id", "doc", "ref", "text")  # the same columns in both joins below, so that texts are shuffled once
-    wanted = settled.where("anchor IS NOT NULL").groupBy("ref").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("segments"))
+    wanted = settled.where("anchor IS NOT NULL").groupBy("ref").agg(F.collect_set(F.struct("anchor", "start", "windows", "common")).alias("segments"))
     pieces = texts.join(wanted, "ref").mapInArrow(
         lambda b: extract(b, rule), "anchor long, doc long, ref long, start int, segment binary")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in by_key(batches, "anchor"):
-            yield runs_of(table, *compare(table))
+            settled = pc.is_null(table.column("segment"))
+            known, open_ = table.filter(settled), table.filter(pc.invert(settled))
+            if known.num_rows:
+                yield runs_of(known, np.arange(known.num_rows), np.zeros(known.num_rows, np.int64))
+            if open_.num_rows:
+                yield runs_of(open_, *compare(open_))
 
     found = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compared, "ref long, start int, windows int")
     gone = settled.where("removed").select("ref", "start", "windows").unionByName(found).groupBy("ref").agg(
