@@ -36,7 +36,7 @@ RANGE = 8 << 20
 #: Different segments from which an anchor counts as common.
 COMMON = 1000
 #: Characters whose windows are hashed at once.
-SLICE = 2 << 20
+SLICE = 1 << 20
 PLACE = np.uint64((1 << 28) - 1)
 LISTS = ["anchor", "whole", "doc", "ref", "start", "windows"]
 SEGMENTS = "part int, " + ", ".join(f"{c} array<{'int' if c in ('start', 'windows') else 'long'}>" for c in LISTS)

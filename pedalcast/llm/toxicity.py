@@ -24,6 +24,8 @@ SIZES = (3, 4, 5, 6)
 BITS = 20
 #: Standard errors by which an n-gram's shares in toxic and clean texts must differ.
 CLEAR = 6.0
+#: Characters whose n-grams are in memory at once.
+SLICE = 1 << 18
 STEPS, PENALTY = 300, 1e-4
 
 
@@ -90,7 +92,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Toxi
         total = np.zeros((2, 1 << BITS), np.int64)
         for batch in batches:
             texts, labels = batch.column(0).to_pylist(), batch.column(1).to_numpy()
-            for lo, hi in slices(texts, 1 << 20):
+            for lo, hi in slices(texts, SLICE):
                 owner, number = held_by(texts[lo:hi])
                 for k in (0, 1):
                     total[k] += np.bincount(number[labels[lo:hi][owner] == k], minlength=1 << BITS)
@@ -114,7 +116,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Toxi
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).to_pylist()
-            for lo, hi in slices(texts, 1 << 20):
+            for lo, hi in slices(texts, SLICE):
                 owner, number = held_by(texts[lo:hi], chosen)
                 starts = np.searchsorted(owner, np.arange(hi - lo + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(lo, hi - lo), pa.ListArray.from_arrays(pa.array(starts), pa.array(number))],
@@ -135,7 +137,7 @@ def score_texts(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
     """Probability that each text is toxic; an empty text's depends on the share of toxic texts alone."""
     found = np.full(len(texts), model.bias)
     chosen = model.weights != 0
-    for lo, hi in slices(texts, 1 << 20):
+    for lo, hi in slices(texts, SLICE):
         owner, number = held_by(texts[lo:hi], chosen)
         found[lo:hi] += np.bincount(owner, model.weights[number], minlength=hi - lo)
     return 1 / (1 + np.exp(-np.clip(found, -40, 40)))
