@@ -7,7 +7,7 @@ of a size-checked hourly weather table) -> ``add_calendar``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.functions import timeutil as tu
@@ -91,3 +91,25 @@ def to_demand(counts_with_weather: DataFrame) -> DataFrame:
         tu.day_of_week(F.col("hour_timestamp")).alias("day_of_week"),
         "temperature", "precipitation", "wind_speed", "trip_count",
     ).select(*DEMAND_COLUMNS)
+
+
+def bike_needs(rides: DataFrame, min_seconds: int = MIN_TRIP_SECONDS) -> DataFrame:
+    """Per station and date: departures, arrivals, and the bikes needed at midnight so that none runs out.
+
+    Rides are counted per station and hour first, so the running sums see at most 24 rows
+    for each station and date.
+    """
+    valid = with_duration(rides).where(F.col("duration_sec") >= min_seconds)
+    ends = F.explode(F.array(
+        F.struct(F.col("start_station_name").alias("station_name"), F.col("started_at").alias("at"), F.lit(1).alias("out")),
+        F.struct(F.col("end_station_name").alias("station_name"), F.col("ended_at").alias("at"), F.lit(0).alias("out"))))
+    moves = valid.select(ends.alias("e")).select("e.*").where("station_name IS NOT NULL")
+    hours = moves.groupBy("station_name", F.to_date("at").alias("date"), tu.hour_of_day(F.col("at")).alias("hour")).agg(
+        F.sum("out").alias("departures"), F.sum(1 - F.col("out")).alias("arrivals"))
+    so_far = Window.partitionBy("station_name", "date").orderBy("hour")
+    short = hours.withColumn("short", F.sum(F.col("departures") - F.col("arrivals")).over(so_far))
+    worst = F.max(F.struct("short", (-F.col("hour")).alias("before")))
+    days = short.groupBy("station_name", "date").agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"), worst.alias("worst"))
+    return days.select("station_name", "date", "departures", "arrivals", F.greatest("worst.short", F.lit(0)).cast("long").alias("bikes_needed"),
+                       F.when(F.col("worst.short") > 0, -F.col("worst.before")).cast("int").alias("peak_hour"))

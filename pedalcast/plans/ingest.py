@@ -248,3 +248,21 @@ def demand_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly ride counts with weather attached by equal hour; unmatched counts keep null weather."""
     hours = weather.month_weather_hours(weather_responses(spark, data_dir))
     return ingest.to_demand(ingest.attach_weather(ride_counts(spark, data_dir), hours))
+
+
+STATION_BIKE_NEEDS_SQL = """
+WITH v AS (SELECT * FROM rides WHERE date_diff('second', started_at, ended_at) >= 60),
+e AS (SELECT start_station_name AS station_name, started_at AS moment, 1 AS o FROM v WHERE start_station_name IS NOT NULL
+      UNION ALL SELECT end_station_name, ended_at, 0 FROM v WHERE end_station_name IS NOT NULL),
+h AS (SELECT station_name, CAST(moment AS DATE) AS date, hour(moment) AS hour, SUM(o) AS d, SUM(1 - o) AS a FROM e GROUP BY ALL),
+s AS (SELECT *, SUM(d - a) OVER (PARTITION BY station_name, date ORDER BY hour) AS short FROM h)
+SELECT station_name, date, CAST(SUM(d) AS BIGINT) AS departures, CAST(SUM(a) AS BIGINT) AS arrivals,
+       CAST(GREATEST(MAX(short), 0) AS BIGINT) AS bikes_needed,
+       CASE WHEN MAX(short) > 0 THEN CAST(arg_max(hour, short * 100 - hour) AS INTEGER) END AS peak_hour
+FROM s GROUP BY 1, 2
+"""
+
+
+def station_bike_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes each station needs at the start of a day so that departures never outrun arrivals."""
+    return ingest.bike_needs(read_table(spark, data_dir, "rides"))

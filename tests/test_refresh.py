@@ -82,6 +82,14 @@ def test_backfill_of_a_month_listed_twice(spark, sf001):
     assert refresh.demand_backfill_from_rides(spark, sf001, months=("2024-10", "2024-10")).count() == once.count()
 
 
+def test_repair_twice_changes_nothing_more(spark, sf001, tmp_path):
+    store = str(tmp_path / "store")
+    once = rows(refresh.history_repair(spark, sf001, store).toPandas())
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "store").glob("year_month=*/part-*")}
+    assert rows(refresh.history_repair(spark, sf001, store).toPandas()) == once
+    assert files == {p: p.stat().st_mtime_ns for p in (tmp_path / "store").glob("year_month=*/part-*")}
+
+
 def test_months_have_few_files(spark, sf001, tmp_path):
     HistoryStore(spark, str(tmp_path / "s")).write_months(read_table(spark, sf001, "demand_history").repartition(32))
     assert all(len(list(m.glob("part-*"))) == 1 for m in (tmp_path / "s").glob("year_month=*"))
