@@ -62,17 +62,16 @@ def held_by(texts: list[str | None], chosen: np.ndarray | None = None) -> tuple[
 
 
 def regress(rows: np.ndarray, columns: np.ndarray, scale: np.ndarray, labels: np.ndarray, n_columns: int) -> tuple[np.ndarray, float]:
-    """Logistic regression over sparse scaled presences, by accelerated gradient descent."""
+    """Logistic regression over sparse presences, each column with its scale, by accelerated gradient descent."""
     count = max(1, len(labels))
-    values = scale[columns]
     weights, bias = np.zeros(n_columns), float(np.log((labels.mean() + 1e-6) / (1 - labels.mean() + 1e-6)))
     point, point_bias = weights, bias
-    # The curvature is at most a quarter of the largest squared length of a row, and on average of all of them.
-    step = 4 / (1 + np.bincount(rows, values**2, minlength=count).mean())
+    # The curvature is at most a quarter of the rows' mean squared length.
+    step = 4 / (1 + np.bincount(columns, minlength=n_columns) @ scale**2 / count)
     for i in range(STEPS):
-        score = point_bias + np.bincount(rows, values * point[columns], minlength=count)
+        score = point_bias + np.bincount(rows, (scale * point)[columns], minlength=count)
         error = (1 / (1 + np.exp(-np.clip(score, -40, 40))) - labels) / count
-        new = point - step * (np.bincount(columns, values * error[rows], minlength=n_columns) + PENALTY * point)
+        new = point - step * (scale * np.bincount(columns, error[rows], minlength=n_columns) + PENALTY * point)
         new_bias = point_bias - step * error.sum()
         ahead = i / (i + 3)
         point, point_bias = new + ahead * (new - weights), new_bias + ahead * (new_bias - bias)
