@@ -1,7 +1,8 @@
 """Lines that documents share in the same order, found by pairwise alignment.
 
-A line that hardly recurs by chance leads from each document to the first one that holds it. Only such pairs are
-aligned, so a line in many documents costs a row for each of them, never a row for each pair. The alignment is a
+A line, or a run of neighbouring lines, that hardly recurs by chance leads from each document to the first one that
+holds it. Only such pairs are aligned, so a line in many documents costs a row for each of them, never a row for each
+pair. The alignment is a
 patience diff: lines that are unique on both sides and keep their order pin it down, equal lines next to them extend
 it, and the stretches between are aligned in the same way. Common blocks are deleted from the later document.
 
@@ -15,16 +16,35 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.session import checkpoint_root
 
-#: A line is rare if so few documents hold it, or if it is so long that only copying repeats it.
+#: A line is rare if so few documents hold it. Lines of so many characters, alone or together, are repeated only by copying.
 FEW_DOCUMENTS, LONG_LINE = 20, 40
 
 
+def long_runs(lines: np.ndarray, sizes: np.ndarray, rows: np.ndarray, long: int) -> tuple[np.ndarray, np.ndarray]:
+    """From each line on, the shortest run of lines of the same row that has `long` characters: its row and hash.
+
+    The hash of a run of one line is that of the line. Lines from which the row's rest is shorter have no run.
+    """
+    total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    ends = np.searchsorted(total, total[:-1] + long)
+    starts = np.flatnonzero(ends <= len(lines))
+    starts = starts[rows[ends[starts] - 1] == rows[starts]]
+    keys, ends = lines[starts].astype(np.uint64), ends[starts]
+    more, step = np.flatnonzero(starts + 1 < ends), 1
+    while len(more):
+        keys[more] = (keys[more] ^ keys[more] >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + lines[starts[more] + step].astype(np.uint64)
+        step += 1
+        more = more[starts[more] + step < ends[more]]
+    return rows[starts], keys.astype(np.int64)
+
+
 def common_lines(ours: list[int], theirs: list[int]) -> list[int]:
     """Numbers of our lines that a patience diff aligns with theirs."""
     found: list[int] = []
@@ -72,15 +92,31 @@ def without_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text"
     ref = F.xxhash64(docs[id].cast("long"), docs[text])
     trimmed = F.transform(F.split(docs[text], "\n"), lambda x: F.trim(F.regexp_replace(x, "[\t\r\f\x0b]", " ")))
     folder = f"{checkpoint_root(spark)}/lines-{uuid.uuid4().hex}"
+
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, sizes = batch.column("hashes"), batch.column("sizes").flatten().to_numpy()
+            lines, rows = hashes.flatten().to_numpy(), np.repeat(np.arange(len(batch)), hashes.value_lengths().to_numpy())
+
+            def lists(rows: np.ndarray, keys: np.ndarray) -> pa.ListArray:
+                return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(len(batch) + 1)), pa.int32()), pa.array(keys))
+
+            short, full = (sizes > 0) & (sizes < long), sizes > 0
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("ref"), hashes, lists(rows[short], lines[short]),
+                                              lists(*long_runs(lines[full], sizes[full], rows[full], long))], names=["doc", "ref", "hashes", "short", "runs"])
+
     (docs.where(docs[text].isNotNull()).select(doc.alias("doc"), ref.alias("ref"), trimmed.alias("lines"))
      .select("doc", "ref", F.transform("lines", lambda x: F.when(x != "", F.xxhash64(x)).otherwise(F.lit(0))).alias("hashes"),
-             F.transform("lines", F.length).alias("sizes")).write.parquet(folder))
+             F.transform("lines", F.length).alias("sizes"))
+     .mapInArrow(add_keys, "doc long, ref long, hashes array<long>, short array<long>, runs array<long>").write.parquet(folder))
     lines = spark.read.parquet(folder)
 
-    each = lines.select("doc", "ref", F.explode(F.array_distinct(F.arrays_zip("hashes", "sizes"))).alias("line")).select(
-        "doc", "ref", F.col("line.hashes").alias("line"), F.col("line.sizes").alias("size")).where("line <> 0")
+    def keys(column: str, is_long: bool) -> Column:
+        return F.transform(F.array_distinct(column), lambda x: F.struct(x.alias("line"), F.lit(is_long).alias("long")))
+
+    each = lines.select("doc", "ref", F.explode(F.concat(keys("short", False), keys("runs", True))).alias("key")).select("doc", "ref", "key.line", "key.long")
     firsts = each.groupBy("line").agg(F.min(F.struct("doc", "ref")).alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"),
-                                      F.max("size").alias("size")).where((F.col("last") > F.col("first.doc")) & ((F.col("n") <= few) | (F.col("size") >= long)))
+                                      F.max("long").alias("long")).where((F.col("last") > F.col("first.doc")) & ((F.col("n") <= few) | F.col("long")))
     pairs = each.join(firsts.select("line", "first"), "line").where(F.col("doc") > F.col("first.doc")).select(
         "ref", F.col("first.ref").alias("earlier")).distinct()
     texts = lines.select("ref", "hashes").dropDuplicates(["ref"])

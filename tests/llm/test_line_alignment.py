@@ -25,6 +25,14 @@ def test_later_document_loses_common_blocks(spark):
     assert line_alignment.without_common_lines(df.limit(0)).count() == 0
 
 
+def test_passage_of_short_lines_in_many_documents(spark):
+    notice, lone = "Mind the step here.\n\n Keep the door shut.\nThank you.", "Yes."
+    rows = [(i, f"own {i} a\n{notice}\nown {i} b\n{lone}\nown {i} c" if i % 2 else f"{lone}\nother {i}") for i in range(60)]
+    got = line_alignment.without_common_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if "Mind" in r.text or "Keep" in r.text or "Thank" in r.text} == {1}
+    assert all(r.n_removed == 0 for r in got if r.doc_id % 2 == 0)
+
+
 def test_documents(spark, sf0001):
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
     got = queries.common_lines_removed(spark, sf0001).collect()
