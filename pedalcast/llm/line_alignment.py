@@ -4,7 +4,8 @@ A line, or a run of neighbouring lines, that hardly recurs by chance leads from
 holds it. Only such pairs are aligned, so a line in many documents costs a row for each of them, never a row for each
 pair. The alignment is a
 patience diff: lines that are unique on both sides and keep their order pin it down, equal lines next to them extend
-it, and the stretches between are aligned in the same way. Common blocks are deleted from the later document.
+it, and the stretches between are aligned in the same way. A stretch without unique lines is aligned by a longest common
+subsequence. Common blocks are deleted from the later document, and so are its further copies of the same passages.
 
 Alignment works on line hashes; texts are read once to hash them and once to cut them.
 """
@@ -12,9 +13,10 @@ Alignment works on line hashes; texts are read once to hash them and once to cut
 from __future__ import annotations
 
 import uuid
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,38 @@ def long_runs(lines: np.ndarray, sizes: np.ndarray, rows: np.ndarray, long: int)
     return rows[starts], keys.astype(np.int64)
 
 
+def common_lengths(ours: list[int], theirs: list[int]) -> list[int]:
+    """Length of the longest common subsequence of our lines and each prefix of theirs, all prefixes in one number's bits."""
+    masks: dict[int, int] = {}
+    for j, x in enumerate(theirs):
+        masks[x] = masks.get(x, 0) | 1 << j
+    full = rest = (1 << len(theirs)) - 1
+    for x in ours:
+        equal = rest & masks.get(x, 0)
+        rest = (rest + equal | rest - equal) & full
+    return list(accumulate((bit == "0" for bit in reversed(f"{rest:0{len(theirs)}b}")), initial=0))
+
+
+def longest_common(ours: list[int], theirs: list[int]) -> list[int]:
+    """Numbers of our lines in a longest common subsequence, found in linear memory by halving ours."""
+    found: list[int] = []
+    waiting = [(0, len(ours), 0, len(theirs))] if set(ours) & set(theirs) else []
+    while waiting:  # each stretch that waits has a common line
+        a, b, c, d = waiting.pop()
+        if b - a == 1:
+            found.append(a)
+            continue
+        middle = (a + b) // 2
+        heads = common_lengths(ours[a:middle], theirs[c:d])
+        tails = common_lengths(ours[middle:b][::-1], theirs[c:d][::-1])[::-1]
+        cut = max(range(d - c + 1), key=lambda j: heads[j] + tails[j])
+        if heads[cut]:
+            waiting.append((a, middle, c, c + cut))
+        if tails[cut]:
+            waiting.append((middle, b, c + cut, d))
+    return found
+
+
 def common_lines(ours: list[int], theirs: list[int]) -> list[int]:
     """Numbers of our lines that a patience diff aligns with theirs."""
     found: list[int] = []
@@ -59,7 +93,12 @@ def common_lines(ours: list[int], theirs: list[int]) -> list[int]:
             found.append(b)
         if a == b or c == d:
             continue
-        once = {x for x, n in Counter(ours[a:b]).items() if n == 1} & {x for x, n in Counter(theirs[c:d]).items() if n == 1}
+        our_counts, their_counts = Counter(ours[a:b]), Counter(theirs[c:d])
+        once = {x for x, n in our_counts.items() if n == 1 == their_counts[x]}
+        if not once:
+            places = [i for i in range(a, b) if ours[i] in their_counts]
+            found += [places[i] for i in longest_common([ours[i] for i in places], [x for x in theirs[c:d] if x in our_counts])]
+            continue
         place = {x: j for j, x in enumerate(theirs[c:d], c) if x in once}
         # The longest run of unique lines that rises on both sides.
         ends: list[int] = []
@@ -70,16 +109,39 @@ def common_lines(ours: list[int], theirs: list[int]) -> list[int]:
                 k = bisect_left(ends, j)
                 head = (i, j, heads[k - 1] if k else None)
                 ends[k:k + 1], heads[k:k + 1] = [j], [head]
-        pin = heads[-1] if heads else None
+        pin: tuple | None = heads[-1]
         while pin:
             i, j, pin = pin
             waiting.append((i, b, j, d))
             b, d = i, j
-        if heads:
-            waiting.append((a, b, c, d))
+        waiting.append((a, b, c, d))
     return found
 
 
+def passages(lines: list[int], sizes: dict[int, int], long: int) -> Iterator[tuple[int, int]]:
+    """Bounds of the shortest runs of lines in `sizes` that have `long` characters, from each line on and up to each line."""
+    total = list(accumulate((sizes.get(x, 0) for x in lines), initial=0))
+    bounds = {(a, bisect_left(total, total[a] + long)) for a in range(len(lines))}
+    bounds |= {(bisect_right(total, total[b] - long) - 1, b) for b in range(1, len(total))}
+    return ((a, b) for a, b in bounds if a >= 0 and b < len(total) and b - a <= long and all(x in sizes for x in lines[a:b]))
+
+
+def shared_lines(ours: list[int], sizes: list[int], theirs: list[int], long: int) -> list[int]:
+    """Numbers of our lines that are aligned with theirs, or lie in a further copy of a passage that is.
+
+    Such a passage has `long` characters or more, so a short line that is aligned once stays elsewhere. Blank lines, 0,
+    are passed over.
+    """
+    places, theirs = [i for i, x in enumerate(ours) if x], [x for x in theirs if x]
+    lines = [ours[i] for i in places]
+    found = set(common_lines(lines, theirs))
+    known = {lines[i]: sizes[places[i]] for i in found}
+    if any(x in known and i not in found for i, x in enumerate(lines)):
+        aligned = {tuple(theirs[a:b]) for a, b in passages(theirs, known, long)}
+        found.update(i for a, b in passages(lines, known, long) if tuple(lines[a:b]) in aligned for i in range(a, b))
+    return [places[i] for i in found]
+
+
 def without_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", few: int = FEW_DOCUMENTS, long: int = LONG_LINE) -> DataFrame:
     """docs, all columns, with `text` cut, and n_lines and n_removed added, which replace columns of those names.
 
@@ -93,6 +155,8 @@ def without_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text"
     trimmed = F.transform(F.split(docs[text], "\n"), lambda x: F.trim(F.regexp_replace(x, "[\t\r\f\x0b]", " ")))
     folder = f"{checkpoint_root(spark)}/lines-{uuid.uuid4().hex}"
 
+    names = ["doc", "ref", "hashes", "sizes", "short", "runs"]
+
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, sizes = batch.column("hashes"), batch.column("sizes").flatten().to_numpy()
@@ -102,13 +166,13 @@ def without_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text"
                 return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(len(batch) + 1)), pa.int32()), pa.array(keys))
 
             short, full = (sizes > 0) & (sizes < long), sizes > 0
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("ref"), hashes, lists(rows[short], lines[short]),
-                                              lists(*long_runs(lines[full], sizes[full], rows[full], long))], names=["doc", "ref", "hashes", "short", "runs"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("ref"), hashes, batch.column("sizes"), lists(rows[short], lines[short]),
+                                              lists(*long_runs(lines[full], sizes[full], rows[full], long))], names=names)
 
     (docs.where(docs[text].isNotNull()).select(doc.alias("doc"), ref.alias("ref"), trimmed.alias("lines"))
      .select("doc", "ref", F.transform("lines", lambda x: F.when(x != "", F.xxhash64(x)).otherwise(F.lit(0))).alias("hashes"),
              F.transform("lines", F.length).alias("sizes"))
-     .mapInArrow(add_keys, "doc long, ref long, hashes array<long>, short array<long>, runs array<long>").write.parquet(folder))
+     .mapInArrow(add_keys, "doc long, ref long, hashes array<long>, sizes array<int>, short array<long>, runs array<long>").write.parquet(folder))
     lines = spark.read.parquet(folder)
 
     def keys(column: str, is_long: bool) -> Column:
@@ -119,17 +183,17 @@ def without_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text"
                                       F.max("long").alias("long")).where((F.col("last") > F.col("first.doc")) & ((F.col("n") <= few) | F.col("long")))
     pairs = each.join(firsts.select("line", "first"), "line").where(F.col("doc") > F.col("first.doc")).select(
         "ref", F.col("first.ref").alias("earlier")).distinct()
-    texts = lines.select("ref", "hashes").dropDuplicates(["ref"])
+    texts = lines.select("ref", "hashes", "sizes").dropDuplicates(["ref"])
     both = pairs.join(texts, "ref").join(texts.select(F.col("ref").alias("earlier"), F.col("hashes").alias("theirs")), "earlier")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                found = [common_lines(a, b) for a, b in zip(part.column("hashes").to_pylist(), part.column("theirs").to_pylist())]
+                found = [shared_lines(*row, long) for row in zip(*(part.column(c).to_pylist() for c in ("hashes", "sizes", "theirs")))]
                 yield pa.RecordBatch.from_arrays([part.column("ref"), pa.array(found, pa.list_(pa.int32()))], names=["ref", "common"])
 
-    common = both.select("ref", "hashes", "theirs").mapInArrow(align, "ref long, common array<int>").where(F.size("common") > 0)
+    common = both.select("ref", "hashes", "sizes", "theirs").mapInArrow(align, "ref long, common array<int>").where(F.size("common") > 0)
     gone = common.groupBy("ref").agg(F.array_distinct(F.flatten(F.collect_list("common"))).alias("_gone")).withColumnRenamed("ref", "_ref")
     split = F.split(docs[text], "\n")
     marks = F.map_from_arrays("_gone", F.transform("_gone", lambda _: F.lit(True)))

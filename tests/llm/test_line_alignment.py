@@ -1,7 +1,9 @@
 """Lines that documents share, on small texts made up for the test."""
 
+from random import Random
+
 from pedalcast.llm import line_alignment, queries
-from pedalcast.llm.line_alignment import common_lines
+from pedalcast.llm.line_alignment import common_lines, longest_common, shared_lines
 
 
 def test_patience_diff():
@@ -12,6 +14,26 @@ def test_patience_diff():
     assert sorted(common_lines(list(range(5000)), [i for i in range(5000) if i % 7])) == [i for i in range(5000) if i % 7]
 
 
+def test_stretches_without_unique_lines():
+    assert sorted(common_lines([8, 1, 2, 1, 2, 9], [7, 1, 2, 1, 2, 6])) == [1, 2, 3, 4]
+    assert len(common_lines([8, 1, 2, 3, 7, 1, 2, 3, 9], [5, 1, 2, 3, 6])) == 3
+    random = Random(0)
+    for _ in range(300):
+        a, b = ([random.randrange(4) for _ in range(random.randrange(12))] for _ in range(2))
+        lengths = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                lengths[i + 1][j + 1] = lengths[i][j] + 1 if x == y else max(lengths[i][j + 1], lengths[i + 1][j])
+        found, rest = sorted(longest_common(a, b)), iter(b)
+        assert len(set(found)) == lengths[-1][-1] and all(a[i] in rest for i in found)
+
+
+def test_passage_held_twice():
+    assert sorted(shared_lines([3, 8, 1, 2, 0, 3, 7, 1, 2, 3, 9], [5, 5, 20, 15, 0, 5, 5, 20, 15, 5, 5], [5, 1, 0, 2, 3, 6], 40)) == [2, 3, 5, 7, 8, 9]
+    assert sorted(shared_lines([8, 1, 7, 1, 9], [5, 50, 5, 50, 5], [5, 1, 6], 40)) == [1, 3]
+    assert len(shared_lines([8, 1, 7, 1, 9], [5] * 5, [5, 1, 6], 40)) == 1
+
+
 def test_later_document_loses_common_blocks(spark):
     a, b, c = "The first line of a passage that is long enough.", "A second line, which follows it in each copy.", "Of."
     rows = [(1, f"x one\n{a}\n{b}\n\n{c}\nend one"), (2, f"x two\n  {a}\r\n{b}\n\n{c}\nend two"), (3, f"{c}\nnothing else is shared"), (4, None),
