@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -45,6 +46,8 @@ ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment commen
 footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted
 promotion related reply replies search share sharing sidebar social sponsor sponsored subscribe subscription teaser toolbar widget
 """.split())
+#: Those that also name the layout of a whole page, as in "has-sidebar".
+LAYOUT = frozenset("banner footer header masthead menu modal nav navbar navigation search sidebar social toolbar widget".split())
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 RAW_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "textarea", "title", "noscript", "iframe", "template")}
@@ -62,21 +65,42 @@ class Block:
     links: int  # characters inside links
     around: bool  # inside an element that surrounds articles
     article: int  # number of the article it lies in, 0 for none
+    named: tuple[tuple[int, bool], ...]  # elements around it that only names mark: place, and whether all such words are in LAYOUT
+    core: bool  # inside a main element, or an article that is not named like a comment or a teaser
 
 
 def marks_surroundings(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in OUTSIDE or tag == "header" and not in_article:
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    if HIDES.search(attributes):
-        return True
-    return any(part in AROUND for groups in NAMES.findall(attributes) for part in PARTS.split("".join(groups).lower()))
+    return bool(attributes) and tag not in ("html", "body", "article", "main") and bool(HIDES.search(attributes))
+
+
+def names_around(attributes: str) -> set[str]:
+    """The words in an element's names that are in AROUND."""
+    return {part for groups in NAMES.findall(attributes) for part in PARTS.split("".join(groups).lower()) if part in AROUND}
+
+
+def weigh_names(blocks: list[Block]) -> None:
+    """Mark the blocks inside elements named like surroundings, except where the name is that of a wrapper of the page.
+
+    A layout name does not count for an element that holds most of the text that is looked for: that of main and article
+    elements or, without any, of the whole page. If names would mark all of that text, none of them counts.
+    """
+    free = [b for b in blocks if not b.around and b.links <= LINK_DENSITY * len(b.text)]
+    sought = [b for b in free if b.core] or free
+    held = Counter({element: 0 for b in sought for element in b.named})
+    for b in sought:
+        held.update({element: len(b.text) for element in b.named})
+    wrappers = {element for element, n in held.items() if element[1] and 2 * n > sum(len(b.text) for b in sought)}
+    if all(set(b.named) - wrappers for b in sought):
+        wrappers = set(held)
+    for b in blocks:
+        b.around = b.around or not wrappers.issuperset(b.named)
 
 
 def blocks_of(page: str) -> Iterator[Block]:
-    """The non-empty text blocks of a page, in order; malformed markup is read leniently."""
-    open_tags: list[tuple[str, bool, bool]] = []  # name, hidden, surrounds articles
+    """The non-empty text blocks of a page, in order, before names are weighed; malformed markup is read leniently."""
+    open_tags: list[tuple[str, bool, bool, tuple[int, bool] | None, bool]] = []  # name, hidden, surrounds articles, as in Block: named, core
     texts: list[str] = []
     links = at = article = seen = 0
 
@@ -84,7 +108,7 @@ def blocks_of(page: str) -> Iterator[Block]:
         nonlocal links
         text = " ".join(html.unescape("".join(texts)).split())
         if text:
-            yield Block(text, links, any(t[2] for t in open_tags), article)
+            yield Block(text, links, any(t[2] for t in open_tags), article, tuple(t[3] for t in open_tags if t[3]), any(t[4] for t in open_tags))
         texts.clear()
         links = 0
 
@@ -125,7 +149,11 @@ def blocks_of(page: str) -> Iterator[Block]:
         if tag in ("article", "main") and not article:
             seen += 1
             article = seen
-        open_tags.append((tag, tag in HIDDEN, marks_surroundings(tag, m[3], article > 0)))
+        names_found = names_around(m[3]) if m[3] and tag not in ("html", "body", "main") else set()
+        # Some site builders put each paragraph in a widget, so widgets count as one element.
+        named = (-1 if names_found == {"widget"} else m.start(), names_found <= LAYOUT) if names_found and tag != "article" else None
+        core = tag == "main" or tag == "article" and not names_found
+        open_tags.append((tag, tag in HIDDEN, marks_surroundings(tag, m[3], article > 0), named, core))
     take(page[at:])
     yield from block()
 
@@ -151,6 +179,7 @@ def main_text(page: str | None) -> str:
     none. Elsewhere it is content if the nearest decided blocks on both sides are.
     """
     blocks = list(blocks_of(page or ""))
+    weigh_names(blocks)
     labels = [first_pass(b) for b in blocks]
     before: list[bool | None] = []
     last: dict[int, bool] = {}

@@ -25,6 +25,18 @@ def test_pages_without_article_element():
     assert html_blocks.main_text(page) == f"{TEXT}\nYes.\n{MORE}"
 
 
+def test_wrappers_named_like_surroundings():
+    story, comments = f"<p>{TEXT}</p><p>{MORE}</p>", f'<section id="comments"><article class="comment"><p>{MORE * 5}</p></article></section>'
+    side = f'<div class="sidebar"><p>{TEXT}</p></div>'
+    for page in (f'<div class="content-sidebar-wrap"><main>{story}{comments}</main>{side}</div>',
+                 f'<div class="has-sidebar"><article>{story}</article>{side}{comments}</div>',
+                 f'<div class="has-sidebar"><div>{story}</div>{side}</div>',
+                 f'<div class="cookie-bar-open"><main>{story}</main></div><p>Imprint</p>',
+                 f'<div class="widget"><p>{TEXT}</p></div><div class="widget"><p>{MORE}</p></div>',
+                 f"<div>{story}</div>{comments}"):
+        assert html_blocks.main_text(page) == f"{TEXT}\n{MORE}", page
+
+
 def test_odd_pages():
     assert [html_blocks.main_text(p) for p in (None, "", "   ", "<", "<p", "<!-- open", "<script>x")] == [""] * 7
     assert html_blocks.main_text("<article>Hm.</article>") == "Hm."
