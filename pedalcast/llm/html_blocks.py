@@ -4,7 +4,8 @@ Tags cut a page into blocks. The first pass decides each block by itself: text i
 like, and text that is mostly links, is boilerplate; long text with enough stop words is content; the rest stays
 open. The second pass gives each open block the label of its nearest decided neighbours.
 
-Stop words come from several languages at once, as the language of a page is not known beforehand.
+Stop words come from several languages at once, as the language of a page is not known beforehand. Where they miss most
+of a page's long text, it is in another language, and length and links alone decide.
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ RAW_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "text
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDES = re.compile(r"\s(?:hidden(?=[\s=>]|$)|aria-hidden\s*=\s*[\"']?true)|display\s*:\s*none", re.I)
 PARTS = re.compile(r"[^a-z]+")
+CUT_OFF = re.compile(r"<[a-zA-Z/!?]")
 
 LONG, SHORT = 70, 25
 LINK_DENSITY, STOP_DENSITY = 0.35, 0.2
@@ -154,7 +156,8 @@ def blocks_of(page: str) -> Iterator[Block]:
         named = (-1 if names_found == {"widget"} else m.start(), names_found <= LAYOUT) if names_found and tag != "article" else None
         core = tag == "main" or tag == "article" and not names_found
         open_tags.append((tag, tag in HIDDEN, marks_surroundings(tag, m[3], article > 0), named, core))
-    take(page[at:])
+    unfinished = CUT_OFF.search(page, max(at, page.rfind(">") + 1))  # a tag that the page's end cuts off is no text
+    take(page[at:unfinished.start() if unfinished else len(page)])
     yield from block()
 
 
@@ -172,15 +175,29 @@ def first_pass(block: Block) -> bool | None:
     return None
 
 
+def first_labels(blocks: list[Block]) -> list[bool | None]:
+    """The first pass over a page; long open blocks are content if stop words do not fit the page's language."""
+    labels = [first_pass(b) for b in blocks]
+    missed = [i for i, (b, label) in enumerate(zip(blocks, labels)) if label is None and len(b.text) >= LONG]
+    if sum(len(blocks[i].text) for i in missed) > sum(len(b.text) for b, label in zip(blocks, labels) if label):
+        for i in missed:
+            labels[i] = True
+    return labels
+
+
 def main_text(page: str | None) -> str:
     """The content blocks of a page in order, one to a line; empty for a page without any.
 
     Inside an article element an open block follows decided neighbours of the same article, and is content if there are
-    none. Elsewhere it is content if the nearest decided blocks on both sides are.
+    none. Elsewhere it is content if the nearest decided blocks on both sides are. On a page without a block that is
+    content by itself, all open blocks of its articles are or, without any, all open blocks with a letter or digit.
     """
     blocks = list(blocks_of(page or ""))
     weigh_names(blocks)
-    labels = [first_pass(b) for b in blocks]
+    labels = first_labels(blocks)
+    if not any(labels):
+        inside = any(b.article and label is None for b, label in zip(blocks, labels))
+        labels = [label is None and (b.article > 0 if inside else any(map(str.isalnum, b.text))) for b, label in zip(blocks, labels)]
     before: list[bool | None] = []
     last: dict[int, bool] = {}
     for b, label in zip(blocks, labels):

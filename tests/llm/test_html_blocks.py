@@ -37,9 +37,20 @@ def test_wrappers_named_like_surroundings():
         assert html_blocks.main_text(page) == f"{TEXT}\n{MORE}", page
 
 
+def test_other_languages_and_short_pages():
+    russian = "Это первая часть рассказа, и в ней есть всё, что читатель хотел бы знать об этом деле и о людях."
+    polish = "Dawno temu w małym miasteczku mieszkał stary zegarmistrz, którego wszyscy sąsiedzi bardzo lubili."
+    chinese = "这是故事的第一部分，里面有读者想知道的一切。"
+    menu = "<nav>Menu</nav><div><a href=x>Home</a></div>"
+    for text in (russian, polish, chinese, "One short line."):
+        assert html_blocks.main_text(f"{menu}<p>{text}</p><p>{text}</p><div><a href=y>Next</a></div>") == f"{text}\n{text}"
+    assert html_blocks.main_text(f"{menu}<p>{russian}</p><p>{russian}</p><p>{TEXT}</p>{menu}") == f"{russian}\n{russian}\n{TEXT}"
+
+
 def test_odd_pages():
     assert [html_blocks.main_text(p) for p in (None, "", "   ", "<", "<p", "<!-- open", "<script>x")] == [""] * 7
     assert html_blocks.main_text("<article>Hm.</article>") == "Hm."
+    assert html_blocks.main_text("<div>Menu</div><article>Hm.<div><a href=x>Next</a></div></article>") == "Hm."
     assert html_blocks.main_text("<article>" + f"<p>{TEXT}</p>" * 3000) == "\n".join([TEXT] * 3000)
 
 
