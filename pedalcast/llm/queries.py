@@ -12,10 +12,13 @@ from pedalcast.llm import (
     bpe,
     circulant_minhash,
     edit_matching,
+    fill_in_middle,
+    filter_audit,
     html_blocks,
     line_alignment,
     permutation_index,
     radix_dedup,
+    stratified_shards,
     suffix_trees,
     toxicity,
     warc,
@@ -101,3 +104,49 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents hold, whole or slightly edited."""
     found = edit_matching.matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select(F.col("doc").alias("doc_id"), "item_id", "distance")
+
+
+def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard among eight of equal row counts, each with the mixture of sources of the whole."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long").alias("text_crc32"),
+    )
+    return stratified_shards.assign_shards(docs, shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents, in every order they can run in.
+
+    A: fewer than 100 words; B: under 80 % of the words distinct; C: more than 10 % capital letters; D: holds one of
+    the symbols #$%&*|; E: a copy of a document with a smaller id.
+    """
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("words", F.array_remove(F.split("text", r"[ \t-\r]+"), ""))
+    checked = docs.select(
+        "doc_id", "lang", F.unhex(F.md5(F.col("text").cast("binary"))).alias("content"),
+        (F.size("words") < 100).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 80 * F.size("words")).alias("B"),
+        (100 * F.regexp_count("text", F.lit("[A-Z]")) > 10 * F.length("text")).alias("C"),
+        F.col("text").rlike("[#$%&*|]").alias("D"),
+    )
+    folder = f"{checkpoint_root(spark)}/checked-documents-{uuid.uuid4().hex}"
+    key = F.concat_ws(":", F.col("doc_id").cast("string"), F.hex("content"))  # ids may repeat in odd tables
+    checked.join(labels, "doc_id", "left").withColumn("key", F.unhex(F.md5(key.cast("binary")))).write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    fails = {name: docs.where(name) for name in "ABCD"} | {"E": filter_audit.later_copies(docs, "doc_id", "content")}
+    return filter_audit.audit(docs, fails, key="key", part="lang", lost={"good_lost": "good", "toxic_lost": "toxic"})
+
+
+def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example or as it is: form, cuts, digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("example").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("example"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
+    )
