@@ -2,6 +2,8 @@
 
     spark-submit pedalcast/__main__.py refresh --data-dir DIR --target 2025-01 --store DIR
     python -m pedalcast refresh-retrain --data-dir DIR --target 2025-01 --store DIR --bundle DIR
+    python -m pedalcast catch-up --data-dir DIR --targets 2024-12 2025-01 --store DIR --bundle DIR
+    python -m pedalcast compact  --store DIR
     python -m pedalcast backfill --data-dir DIR --months 2024-10 2024-11 --store DIR
     python -m pedalcast train    --data-dir DIR --store DIR --bundle DIR
     python -m pedalcast forecast --data-dir DIR --store DIR --bundle DIR --out DIR
@@ -36,6 +38,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--store", required=True)
     p.add_argument("--bundle", required=True)
     p.add_argument("--trees", type=int, default=ModelSettings.trees)
+    p = sub.add_parser("catch-up", help="run missed monthly refreshes in order, then retrain and renew the dashboard")
+    p.add_argument("--data-dir", required=True)
+    p.add_argument("--targets", nargs="+", required=True, help="yyyy-MM, in order")
+    p.add_argument("--store", required=True)
+    p.add_argument("--bundle", required=True)
+    p = sub.add_parser("compact", help="merge the small files of the demand history")
+    p.add_argument("--store", required=True)
     p = sub.add_parser("backfill", help="rebuild months of the history from typed rides")
     p.add_argument("--data-dir", required=True)
     p.add_argument("--months", nargs="+", required=True)
@@ -66,6 +75,14 @@ def main(argv: list[str] | None = None) -> None:
 
         refresh.monthly_refresh_and_retrain(spark, args.data_dir, target=args.target, settings=ModelSettings(trees=args.trees),
                                             store_dir=args.store, bundle_dir=args.bundle).show(truncate=False)
+    elif args.command == "catch-up":
+        from pedalcast.plans import catch_up
+
+        catch_up.missed_refresh_catch_up(spark, args.data_dir, args.targets, store_dir=args.store, bundle_dir=args.bundle).show(1000, truncate=False)
+    elif args.command == "compact":
+        from pedalcast.plans import refresh
+
+        refresh.history_store_compaction(spark, args.store).show(1000, truncate=False)
     elif args.command == "backfill":
         from pedalcast.plans import refresh
 

@@ -22,8 +22,9 @@ DEFAULT_AS_OF = dt.datetime(2025, 2, 5, 12, 0)
 def history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The demand history's ten columns: the store that refreshes keep up to date if
     ``store_dir`` names it, else the table of the data folder, a single file or a store."""
-    if store_dir:
-        return HistoryStore(spark, store_dir).read()
+    store = HistoryStore(spark, store_dir or table_path(data_dir, "demand_history"))
+    if store_dir or store.exists():
+        return store.read()
     return read_table(spark, data_dir, "demand_history").select(*DEMAND_COLUMNS)
 
 
@@ -198,8 +199,10 @@ def data_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFA
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored column names and types, with the stored size in MiB from a file listing."""
     path = table_path(data_dir, "demand_history")
-    schema = spark.read.parquet(path).schema
-    return health.schema_profile(spark, schema, workspace.stored_size_bytes(spark, path))
+    store = HistoryStore(spark, path)
+    if store.exists():
+        return health.schema_profile(spark, store.schema, sum(map(sum, store.file_sizes().values())))
+    return health.schema_profile(spark, spark.read.parquet(path).schema, workspace.stored_size_bytes(spark, path))
 
 
 LATEST_ROWS_SQL = """

@@ -85,14 +85,14 @@ def test_backfill_of_a_month_listed_twice(spark, sf001):
 def test_repair_twice_changes_nothing_more(spark, sf001, tmp_path):
     store = str(tmp_path / "store")
     once = rows(refresh.history_repair(spark, sf001, store).toPandas())
-    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "store").glob("year_month=*/part-*")}
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "store").glob("year_month=*/slot=*/part-*")}
     assert rows(refresh.history_repair(spark, sf001, store).toPandas()) == once
-    assert files == {p: p.stat().st_mtime_ns for p in (tmp_path / "store").glob("year_month=*/part-*")}
+    assert files == {p: p.stat().st_mtime_ns for p in (tmp_path / "store").glob("year_month=*/slot=*/part-*")}
 
 
 def test_months_have_few_files(spark, sf001, tmp_path):
     HistoryStore(spark, str(tmp_path / "s")).write_months(read_table(spark, sf001, "demand_history").repartition(32))
-    assert all(len(list(m.glob("part-*"))) == 1 for m in (tmp_path / "s").glob("year_month=*"))
+    assert all(len(list(m.glob("slot=*/part-*"))) == 1 for m in (tmp_path / "s").glob("year_month=*"))
 
 
 def test_two_refreshes_share_one_history(spark, sf001, tmp_path):
@@ -104,7 +104,7 @@ def test_two_refreshes_share_one_history(spark, sf001, tmp_path):
     for name in ("trip_lines", "weather_responses", "scenarios", "demand_history"):
         (data / f"{name}.parquet").symlink_to(f"{sf001}/{name}.parquet")
     main(["refresh", "--data-dir", str(data), "--target", "2025-01", "--store", str(store)])
-    untouched = {p: p.stat().st_mtime_ns for p in store.glob("year_month=2024*/part-*")}
+    untouched = {p: p.stat().st_mtime_ns for p in store.glob("year_month=2024*/slot=*/part-*")}
     # The next month's landing is made up for the test: January's lines with February's dates.
     (data / "trip_lines.parquet").unlink()
     lines = spark.read.parquet(f"{sf001}/trip_lines.parquet").withColumn("line", F.regexp_replace("line", "2025-01-", "2025-02-"))
@@ -112,7 +112,8 @@ def test_two_refreshes_share_one_history(spark, sf001, tmp_path):
     main(["refresh-retrain", "--data-dir", str(data), "--target", "2025-02", "--store", str(store), "--bundle", bundle, "--trees", "2"])
     months = HistoryStore(spark, str(store)).months()
     assert {202501, 202502} <= set(months) and 202402 not in months
-    assert all(p.stat().st_mtime_ns == t for p, t in untouched.items() if "202402" not in str(p))
+    # January 2024 had expired in the first refresh, so the second one freed its space.
+    assert all(p.stat().st_mtime_ns == t for p, t in untouched.items() if "202401" not in str(p) and "202402" not in str(p))
     main(["dashboard", "--data-dir", str(data), "--store", str(store), "--out", str(tmp_path / "dash")])
     latest = spark.read.parquet(str(tmp_path / "dash/health")).first()
     assert (latest.last_update.year, latest.last_update.month) == (2025, 2)
