@@ -63,6 +63,28 @@ def station_target_encoding(rows: DataFrame, stats: DataFrame, overall: Column |
     return joined.withColumn("station_avg_demand", F.coalesce(F.col("station_avg_demand"), overall))
 
 
+def past_station_encoding(demand: DataFrame) -> DataFrame:
+    """Every demand row with the mean trip_count of its station's earlier hours as station_avg_demand.
+
+    A station's first hour gets the mean over all stations' earlier hours; the first hour of all has none.
+    Running sums go over one row per station and hour, so however busy a station is, its window holds no
+    more rows than the calendar has hours.
+    """
+    hours = demand.groupBy(F.col("start_station_name").alias("_station"), F.col("hour_timestamp").alias("_hour")).agg(
+        F.sum("trip_count").alias("_trips"), F.count("trip_count").alias("_rows"))
+    city = hours.groupBy("_hour", F.lit(0).alias("_all")).agg(F.sum("_trips").alias("_trips"), F.sum("_rows").alias("_rows"))
+
+    def mean(part: str) -> Column:
+        window = Window.partitionBy(part).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+        return F.sum("_trips").over(window) / F.sum("_rows").over(window)
+
+    city = city.select("_hour", mean("_all").alias("_city_mean"))
+    means = hours.withColumn("_mean", mean("_station")).join(city, "_hour").select(
+        "_station", "_hour", F.coalesce("_mean", "_city_mean").alias("station_avg_demand"))
+    same = F.col("start_station_name").eqNullSafe(F.col("_station")) & (F.col("hour_timestamp") == F.col("_hour"))
+    return demand.join(means, same, "left").select(*demand.columns, "station_avg_demand")
+
+
 def _order_cols() -> list:
     return [F.col(c).asc_nulls_last() for c in LAG_ORDER]
 
@@ -113,12 +135,15 @@ def add_lags(demand: DataFrame, bucket: str = "day") -> DataFrame:
 
 
 def training_features(demand: DataFrame, stats: DataFrame | None = None) -> DataFrame:
-    """The sixteen features and the label for every demand row; missing lags and weather stay null."""
-    if stats is None:
-        stats = station_mean_demand(demand)
+    """The sixteen features and the label for every demand row; missing lags and weather stay null.
+
+    Rows that bring their own station_avg_demand keep it.
+    """
     d = add_lags(demand)
-    # The mean comes from the plain history: over rows with lags it would compute the lags twice.
-    d = station_target_encoding(d, stats, demand.agg(F.avg("trip_count")).scalar())
+    if "station_avg_demand" not in demand.columns:
+        stats = station_mean_demand(demand) if stats is None else stats
+        # The mean comes from the plain history: over rows with lags it would compute the lags twice.
+        d = station_target_encoding(d, stats, demand.agg(F.avg("trip_count")).scalar())
     return d.select(
         "start_station_name",
         "hour_timestamp",

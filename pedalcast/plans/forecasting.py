@@ -18,7 +18,7 @@ from pedalcast.operators import features as fo
 from pedalcast.plans import workspace
 from pedalcast.plans.dashboard import HISTORICAL_HOUR_BASELINE_SQL, history
 from pedalcast.plans.features import scenarios
-from pedalcast.schemas import FEATURES
+from pedalcast.schemas import DEMAND_COLUMNS, FEATURES
 from pedalcast.sources.tables import table_path
 
 
@@ -170,18 +170,21 @@ def demand_model_training(spark: SparkSession, data_dir: str, settings: mo.Model
     return mo.predict(bundle.model, feats.select(*keys, *[c for c in FEATURES if c not in keys]), keys)
 
 
-def holdout_features(train: DataFrame, test: DataFrame) -> DataFrame:
+def holdout_features(train: DataFrame, test: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Features of later rows as a forecast would see them: station means, profile lag
-    stand-ins and the fallback mean all come from the training rows only."""
+    stand-ins and the fallback mean all come from the training rows only.
+
+    ``keys`` are further columns of ``test`` to keep.
+    """
     stats = fo.station_mean_demand(train)
     proxies = fo.lag_proxy_table(fo.station_hour_profile(train))
     keyed = fo.scenario_station_encoding(
         test.select("start_station_name", "start_lat", "start_lng", "hour_timestamp", "hour_of_day", "day_of_week",
-                    "temperature", "precipitation", "trip_count"),
+                    "temperature", "precipitation", "trip_count", *[k for k in keys if k not in DEMAND_COLUMNS]),
         stats,
     ).join(proxies, ["start_station_name", "hour_of_day"], "left")
     return keyed.select(
-        "trip_count",
+        "trip_count", *keys,
         *fx.cyclical_columns(F.col("hour_of_day"), F.col("day_of_week"), tu.month_of_year(F.col("hour_timestamp"))),
         fx.weekend_flag(F.col("day_of_week")).alias("is_weekend"),
         "temperature",
@@ -191,15 +194,23 @@ def holdout_features(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def demand_model_holdout_evaluation(spark: SparkSession, data_dir: str, settings: mo.ModelSettings = mo.ModelSettings()) -> DataFrame:
-    """RMSE on the latest stored month after training on earlier months only, beside a mean baseline."""
-    demand = history(spark, data_dir)
+def latest_month_split(demand: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows before the latest calendar month, and those in it."""
     month = tu.month_start(F.col("hour_timestamp"))
     last = demand.agg(F.max(month)).scalar()
-    train = demand.where(month < last)
-    test = demand.where(month == last)
+    return demand.where(month < last), demand.where(month == last)
+
+
+def holdout_bundle(spark: SparkSession, data_dir: str, train: DataFrame, settings: mo.ModelSettings) -> mo.ModelBundle:
+    """The model of the months before the latest one: saved when first asked for, shared by all evaluations."""
     path = workspace.keyed_dir(spark, "holdout-model", workspace.path_signature(spark, table_path(data_dir, "demand_history")), settings)
-    bundle = mo.load_bundle(spark, path) or train_bundle(spark, train, path, settings)
+    return mo.load_bundle(spark, path) or train_bundle(spark, train, path, settings)
+
+
+def demand_model_holdout_evaluation(spark: SparkSession, data_dir: str, settings: mo.ModelSettings = mo.ModelSettings()) -> DataFrame:
+    """RMSE on the latest stored month after training on earlier months only, beside a mean baseline."""
+    train, test = latest_month_split(history(spark, data_dir))
+    bundle = holdout_bundle(spark, data_dir, train, settings)
     scored = mo.predict(bundle.model, holdout_features(train, test), ["trip_count"])
     mean = train.agg(F.avg("trip_count")).scalar()
     return scored.agg(
