@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.functions import timeutil as tu
-from pedalcast.operators import ingest, quality
+from pedalcast.operators import identity, ingest, quality
 from pedalcast.sources import trip_csv, weather
 from pedalcast.sources.tables import read_table
 
@@ -171,6 +171,11 @@ def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.name_variants(rides(spark, data_dir).select("start_station_name", "end_station_name"))
 
 
+def station_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station name with the name its physical station goes by, over renames, moves and spellings."""
+    return identity.station_identity(read_table(spark, data_dir, "rides"))
+
+
 STATION_COORDINATE_GROUPS_SQL = f"""
 WITH c AS ({HOURLY_TRIP_COUNTS_SQL}),
 g AS (SELECT start_station_name, COUNT(*) AS coordinate_groups
