@@ -5,10 +5,11 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import json
+import math
 import re
 
-TS = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
-NUM = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+TS = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\Z")
+NUM = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\Z")
 NEEDED = ["start_station_name", "started_at", "ended_at", "start_lat", "start_lng"]
 
 
@@ -55,7 +56,7 @@ def scan_lines(rows):
         if any(rec[k] is not None and ts[k] is None for k in ts):
             dropped.append((a, m, n, "bad_timestamp", line))
             continue
-        if any(rec[k] is not None and not NUM.match(rec[k]) for k in ("start_lat", "start_lng")):
+        if any(rec[k] is not None and not (NUM.match(rec[k]) and math.isfinite(float(rec[k]))) for k in ("start_lat", "start_lng")):
             dropped.append((a, m, n, "bad_coordinate", line))
             continue
         lat = float(rec["start_lat"]) if rec["start_lat"] is not None else None

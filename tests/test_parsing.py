@@ -31,6 +31,7 @@ def test_csv_edge_lines(spark):
         "r9,2025-01-02 08:00:00,,,,",
         'r10,2025-01-02 08:00:00,2025-01-02 08:10:00,"unterminated, quote,40.7,-73.9',
         "r11,2025-01-02 08:00:00.1234567,2025-01-02 08:10:00,A,40.7,-73.9",
+        "r12,2025-01-02 08:00:00,2025-01-02 08:10:00,A,1e400,-73.9",
     ]
     rows = [("a.zip", "d/b.csv", 1, HEADER)] + [("a.zip", "d/b.csv", i + 2, line) for i, line in enumerate(data)]
     rows += [("a.zip", "__MACOSX/d/._b.csv", 1, HEADER), ("a.zip", "__MACOSX/d/._b.csv", 2, data[0]),
@@ -41,13 +42,23 @@ def test_csv_edge_lines(spark):
     assert sorted(map(tuple, trip_csv.quarantine(df).collect())) == sorted(dropped)
     reasons = {r.line_no: r.reason for r in trip_csv.quarantine(df).collect()}
     assert reasons == {4: "empty", 5: "field_count", 6: "bad_timestamp", 7: "bad_timestamp", 8: "field_count",
-                       9: "bad_coordinate", 11: "field_count", 12: "bad_timestamp"}
+                       9: "bad_coordinate", 11: "field_count", 12: "bad_timestamp",
+                       13: "bad_coordinate"}
     names = {r.line_no: r.start_station_name for r in trip_csv.scan_trips(df).collect()}
     assert names == {2: "Pier 7, North Gate", 3: 'Dunmore "Old" Mill', 10: None}
     sel = {r.member: r.is_read for r in trip_csv.member_selection(df).collect()}
     assert sel == {"d/b.csv": True, "__MACOSX/d/._b.csv": False, "notes.txt": False}
 
 
+def test_line_breaks_inside_fields_do_not_convert(spark):
+    # Made-up lines for the test: a time or coordinate with a line break behind it is malformed.
+    data = ["r1,2025-01-02 08:00:00,2025-01-02 08:10:00,A,40.7,-73.9\r", "r2,2025-01-02 08:00:00\r,2025-01-02 08:10:00,A,40.7,-73.9",
+            "r3,2025-01-02 08:00:00,2025-01-02 08:10:00\n,A,40.7,-73.9", "r4,2025-01-02 08:00:00,2025-01-02 08:10:00,A\r,40.7,-73.9"]
+    df = lines_df(spark, [("a.zip", "b.csv", i + 1, line) for i, line in enumerate([HEADER, *data])])
+    assert {r.line_no: r.reason for r in trip_csv.quarantine(df).collect()} == {2: "bad_coordinate", 3: "bad_timestamp", 4: "bad_timestamp"}
+    assert [r.start_station_name for r in trip_csv.scan_trips(df).collect()] == ["A\r"]
+
+
 def test_csv_scan_matches_python(spark, sf001):
     rows = duckdb.sql(f"select archive, member, line_no, line from '{sf001}/trip_lines.parquet'").fetchall()
     kept, dropped = brute.scan_lines(rows)
@@ -95,6 +106,16 @@ def test_weather_edge_responses(spark):
     assert len(gaps) == 30 * 24 - 2
 
 
+def test_weather_bodies_must_be_one_value(spark):
+    """Bodies made up for the test: anything behind the JSON value makes a response invalid."""
+    good = json.dumps({"hourly": {a: ["2025-01-01T00:00"] if a == "time" else [1.5] for a in weather.ARRAYS}})
+    bodies = [good, f" {good}\n", f"{good} and more", f"{good}{good}", f"{good}, {good}", f"{good}}}", f"{good}]", good[:-1], f"[{good}]", "", "7", None,
+              f'{good}, "length": 1}}', good.replace("1.5", '"warm"'), good.replace("1.5", "null")]
+    df = spark.createDataFrame([(i, "2025-01-01", "2025-01-01", b) for i, b in enumerate(bodies)], "response_id long, start_date string, end_date string, body string")
+    valid = {r.response_id: r.is_valid for r in weather.validation_report(df).collect()}
+    assert [i for i, v in valid.items() if v] == [0, 1, 14]  # text in place of numbers is invalid too
+
+
 def test_long_and_odd_fields(spark):
     """Fields of any length, a quote left open, and commas inside a quoted stretch in the middle of a field."""
     from pyspark.sql import functions as F
