@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Edits allowed for each character of an item, and characters below which an item is too short to tell a leak.
+#: Edits allowed for each character of an item, and characters below which an item is sought as whole words only.
 ERROR_RATE, SHORTEST = 0.05, 20
 #: Characters of the items that are searched at once.
 GROUP = 8 << 20
@@ -54,11 +54,16 @@ def least_distance(item: str, text: str) -> int:
     return best
 
 
+def joined(pair: str) -> bool:
+    """Whether two characters belong to one word; the text's edge leaves one alone."""
+    return len(pair) == 2 and pair[0].isalnum() and pair[1].isalnum()
+
+
 class Matcher:
     def __init__(self, items: tuple[tuple[int, str], ...], rate: float):
         import ahocorasick
 
-        self.items = [(item_id, text, int(rate * len(text))) for item_id, text in items]
+        self.items = [(item_id, text, int(rate * len(text)) if len(text) >= SHORTEST else 0) for item_id, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, errors) in enumerate(self.items):
             for at, piece in pieces(text, errors):
@@ -79,6 +84,8 @@ class Matcher:
                 if found.get(item_id) == 0 or (number, start) in tried:
                     continue
                 tried.add((number, start))
+                if len(item) < SHORTEST and (joined(text[max(0, start - 1):start + 1]) or joined(text[end:end + 2])):
+                    continue
                 exact = start >= 0 and text.startswith(item, start)
                 distance = 0 if exact else least_distance(item, text[max(0, start - errors):start + len(item) + errors])
                 if distance <= errors:
@@ -91,12 +98,12 @@ def matcher_of(items: tuple[tuple[int, str], ...], rate: float) -> Matcher:
     return Matcher(items, rate)
 
 
-def matches(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE, id: str = "doc_id", text: str = "text") -> DataFrame:
+def matches(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE, id: str = "doc_id", text: str = "text", shortest: int = 1) -> DataFrame:
     """Items found in documents: doc (the id), ref (hash of id and text), item_id and distance, a row for each pair.
 
     An item is found if some stretch of the text is at most rate * length edits away, letter case and kinds of white
-    space aside. Items that are null or shorter than SHORTEST characters match nothing, as do null texts. Of repeated
-    rows each is reported.
+    space aside. Items below SHORTEST characters must stand there unchanged, as whole words. Items that are null, empty
+    or below `shortest` characters match nothing, as do null texts. Of repeated rows each is reported.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id).cast("long").alias("doc"), F.xxhash64(F.col(id).cast("long"), text).alias("ref"), F.col(text).alias("text"))
@@ -116,7 +123,7 @@ def matches(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE, id: str
         return rows.mapInArrow(run, MATCHES)
 
     for item in items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("text")).distinct().orderBy("item_id", "text").toLocalIterator():
-        if len(fold := folded(item.text)) >= SHORTEST:
+        if len(fold := folded(item.text)) >= shortest:
             group.append((item.item_id, fold))
             size += len(fold)
         if size >= GROUP:
@@ -130,6 +137,6 @@ def matches(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE, id: str
 
 
 def without_items(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of docs, all columns, whose texts hold none of the items."""
-    hit = matches(docs, items, rate, id, text).select(F.col("ref").alias("_hit")).distinct()
+    """The rows of docs, all columns, whose texts hold none of the items; those below SHORTEST characters don't tell a leak."""
+    hit = matches(docs, items, rate, id, text, SHORTEST).select(F.col("ref").alias("_hit")).distinct()
     return docs.join(hit, F.xxhash64(docs[id].cast("long"), docs[text]) == F.col("_hit"), "left_anti")

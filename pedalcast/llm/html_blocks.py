@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,12 +51,15 @@ promotion related reply replies search share sharing sidebar social sponsor spon
 #: Those that also name the layout of a whole page, as in "has-sidebar".
 LAYOUT = frozenset("banner footer header masthead menu modal nav navbar navigation search sidebar social toolbar widget".split())
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: Where markup begins: a comment, a tag up to its name, a declaration, or the edge of a CDATA section.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<(/?)([a-zA-Z][^\s/>]*)|<[!?]", re.S)
+ATTRIBUTES = re.compile(r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+")
 RAW_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "textarea", "title", "noscript", "iframe", "template")}
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDES = re.compile(r"\s(?:hidden(?=[\s=>]|$)|aria-hidden\s*=\s*[\"']?true)|display\s*:\s*none", re.I)
 PARTS = re.compile(r"[^a-z]+")
-CUT_OFF = re.compile(r"<[a-zA-Z/!?]")
+#: Links of a pager, which lead away from an article even inside it.
+PAGER = frozenset("back continue continued first forward home last more newer next older page previous prev read reading top".split())
 
 LONG, SHORT = 70, 25
 LINK_DENSITY, STOP_DENSITY = 0.35, 0.2
@@ -67,10 +71,32 @@ class Block:
     links: int  # characters inside links
     around: bool  # inside an element that surrounds articles
     article: int  # number of the article it lies in, 0 for none
-    named: tuple[tuple[int, bool], ...]  # elements around it that only names mark: place, and whether all such words are in LAYOUT
+    named: int  # innermost element around it that only names mark as surroundings, 0 for none
     core: bool  # inside a main element, or an article that is not named like a comment or a teaser
 
 
+class Open(NamedTuple):
+    """An open element, with what holds for all text inside it."""
+
+    tag: str
+    hidden: bool
+    around: bool
+    named: int
+    core: bool
+    link: bool
+    outer: int  # place of the innermost open element that is not inline, itself included; 0 for none
+
+
+@dataclass
+class Named:
+    """An element whose names mark it as surroundings."""
+
+    parent: int  # number of the next such element around it
+    layout: bool  # all these names are in LAYOUT
+    widget: bool  # it is named a widget and nothing else
+    in_widget: bool  # so is it or one around it
+
+
 def marks_surroundings(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in OUTSIDE or tag == "header" and not in_article:
         return True
@@ -82,91 +108,136 @@ def names_around(attributes: str) -> set[str]:
     return {part for groups in NAMES.findall(attributes) for part in PARTS.split("".join(groups).lower()) if part in AROUND}
 
 
-def weigh_names(blocks: list[Block]) -> None:
+def weigh_names(blocks: list[Block], named: list[Named]) -> None:
     """Mark the blocks inside elements named like surroundings, except where the name is that of a wrapper of the page.
 
     A layout name does not count for an element that holds most of the text that is looked for: that of main and article
-    elements or, without any, of the whole page. If names would mark all of that text, none of them counts.
+    elements or, without any, of the whole page. If names would mark all of that text, none of them counts. Some site
+    builders put each paragraph in a widget, so widgets count as one element.
     """
     free = [b for b in blocks if not b.around and b.links <= LINK_DENSITY * len(b.text)]
     sought = [b for b in free if b.core] or free
-    held = Counter({element: 0 for b in sought for element in b.named})
+    total, held = sum(len(b.text) for b in sought), [0] * len(named)
     for b in sought:
-        held.update({element: len(b.text) for element in b.named})
-    wrappers = {element for element, n in held.items() if element[1] and 2 * n > sum(len(b.text) for b in sought)}
-    if all(set(b.named) - wrappers for b in sought):
-        wrappers = set(held)
+        held[b.named] += len(b.text)
+    for i in range(len(named) - 1, 0, -1):  # numbered in page order: inner elements come first here
+        held[named[i].parent] += held[i]
+    widgets = sum(len(b.text) for b in sought if named[b.named].in_widget)
+    held = [widgets if element.widget else n for element, n in zip(named, held)]
+
+    def with_inner(marks: list[bool]) -> list[bool]:
+        for i in range(1, len(named)):
+            marks[i] |= marks[named[i].parent]
+        return marks
+
+    marked = with_inner([i > 0 and not (element.layout and 2 * n > total) for i, (element, n) in enumerate(zip(named, held))])
+    if all(marked[b.named] for b in sought):
+        marked = with_inner([i > 0 and not n for i, n in enumerate(held)])
     for b in blocks:
-        b.around = b.around or not wrappers.issuperset(b.named)
+        b.around = b.around or marked[b.named]
+
 
+def blocks_of(page: str) -> tuple[list[Block], list[Named]]:
+    """The non-empty text blocks of a page, in order, before names are weighed, and the elements they refer to.
 
-def blocks_of(page: str) -> Iterator[Block]:
-    """The non-empty text blocks of a page, in order, before names are weighed; malformed markup is read leniently."""
-    open_tags: list[tuple[str, bool, bool, tuple[int, bool] | None, bool]] = []  # name, hidden, surrounds articles, as in Block: named, core
+    Malformed markup is read leniently, in time that grows with the page's length alone: each element takes over what
+    holds inside those around it, and no character is scanned again for a tag that did not end.
+    """
+    stack = [Open("", False, False, 0, False, False, 0)]
+    counts: Counter[str] = Counter()  # open elements of each name
+    named = [Named(0, True, False, False)]
+    blocks: list[Block] = []
     texts: list[str] = []
     links = at = article = seen = 0
+    quoted = True  # whether quotes in tags are closed, as far as the page was read
 
-    def block() -> Iterator[Block]:
+    def end_block() -> None:
         nonlocal links
         text = " ".join(html.unescape("".join(texts)).split())
         if text:
-            yield Block(text, links, any(t[2] for t in open_tags), article, tuple(t[3] for t in open_tags if t[3]), any(t[4] for t in open_tags))
+            blocks.append(Block(text, links, stack[-1].around, article, stack[-1].named, stack[-1].core))
         texts.clear()
         links = 0
 
     def take(piece: str) -> None:
         nonlocal links
-        if piece and not any(t[1] for t in open_tags):
+        if piece and not stack[-1].hidden:
             texts.append(piece)
-            if any(t[0] == "a" for t in open_tags):
+            if stack[-1].link:
                 links += len(html.unescape(piece).strip())
 
-    while m := TAG.search(page, at):
+    def close(size: int) -> None:
+        counts.subtract(t.tag for t in stack[size:])
+        del stack[size:]
+
+    while m := MARKUP.search(page, at):
         take(page[at:m.start()])
         at = m.end()
-        tag = (m[2] or "").lower()
-        if not tag:
+        if not m[2] and m[0] not in ("<!", "<?"):
+            continue
+        end = ATTRIBUTES.match(page, at).end() if m[2] and quoted else -1
+        if page[end:end + 1] != ">" or end < 0:  # a quote that is never closed: from here on, quotes do not count
+            quoted, end = quoted and not m[2], page.find(">", at)
+        if end < 0:  # a tag that the page's end cuts off is no text
+            at = len(page)
+            break
+        attributes, at = page[at:end], end + 1
+        if not m[2]:
             continue
+        tag = m[2].lower()
         if tag not in INLINE:
-            yield from block()
+            end_block()
         if m[1]:
-            names = [t[0] for t in open_tags]
-            if tag in names:
-                del open_tags[len(names) - 1 - names[::-1].index(tag):]
-            if tag in ("article", "main") and not any(t[0] in ("article", "main") for t in open_tags):
+            if counts[tag] > 0:
+                size = len(stack) - 1
+                while stack[size].tag != tag:
+                    size -= 1
+                close(size)
+            if tag in ("article", "main") and not counts["article"] + counts["main"]:
                 article = 0
             continue
         if tag in RAW_END:
-            end = RAW_END[tag].search(page, at)
-            at = end.end() if end else len(page)
+            raw_end = RAW_END[tag].search(page, at)
+            at = raw_end.end() if raw_end else len(page)
             continue
-        if tag in EMPTY or m[3].endswith("/"):
+        if tag in EMPTY or attributes.endswith("/"):
             continue
-        if tag not in INLINE:  # a block ends a paragraph that was left open
-            inner = len(open_tags)
-            while inner and open_tags[inner - 1][0] in INLINE:
-                inner -= 1
-            if inner and open_tags[inner - 1][0] == "p":
-                del open_tags[inner - 1:]
+        if tag not in INLINE and stack[stack[-1].outer].tag == "p":
+            close(stack[-1].outer)  # a block ends a paragraph that was left open
         if tag in ("article", "main") and not article:
             seen += 1
             article = seen
-        names_found = names_around(m[3]) if m[3] and tag not in ("html", "body", "main") else set()
-        # Some site builders put each paragraph in a widget, so widgets count as one element.
-        named = (-1 if names_found == {"widget"} else m.start(), names_found <= LAYOUT) if names_found and tag != "article" else None
-        core = tag == "main" or tag == "article" and not names_found
-        open_tags.append((tag, tag in HIDDEN, marks_surroundings(tag, m[3], article > 0), named, core))
-    unfinished = CUT_OFF.search(page, max(at, page.rfind(">") + 1))  # a tag that the page's end cuts off is no text
-    take(page[at:unfinished.start() if unfinished else len(page)])
-    yield from block()
+        names = names_around(attributes) if attributes and tag not in ("html", "body", "main") else set()
+        if article:
+            names.discard("search")  # a search form is a form; in an article the word tells what a part is about
+        outside = stack[-1]
+        element = outside.named
+        if names and tag != "article":
+            widget = names == {"widget"}
+            named.append(Named(element, names <= LAYOUT, widget, widget or named[element].in_widget))
+            element = len(named) - 1
+        stack.append(Open(
+            tag, outside.hidden or tag in HIDDEN, outside.around or marks_surroundings(tag, attributes, article > 0), element,
+            outside.core or tag == "main" or tag == "article" and not names, outside.link or tag == "a",
+            outside.outer if tag in INLINE else len(stack)))
+        counts[tag] += 1
+    take(page[at:])
+    end_block()
+    return blocks, named
+
+
+def leads_away(block: Block) -> bool:
+    """Whether a block of links is a menu: inside an article, links may name its sources or its author, but for a pager."""
+    return not block.article or all(w in PAGER or not w.isalpha() for w in block.text.lower().split())
 
 
 def first_pass(block: Block) -> bool | None:
     """True for content, False for boilerplate, None if the block alone does not tell."""
     length = len(block.text)
-    if block.around or block.links > LINK_DENSITY * length:
+    linked = block.links > LINK_DENSITY * length
+    if block.around or linked and leads_away(block):
         return False
-    if length < SHORT:
+    if length < SHORT or linked:
         return None
     words = block.text.lower().split()
     stops = sum(w.strip(".,;:!?()\"'«»") in STOP_WORDS for w in words)
@@ -192,8 +263,8 @@ def main_text(page: str | None) -> str:
     none. Elsewhere it is content if the nearest decided blocks on both sides are. On a page without a block that is
     content by itself, all open blocks of its articles are or, without any, all open blocks with a letter or digit.
     """
-    blocks = list(blocks_of(page or ""))
-    weigh_names(blocks)
+    blocks, named = blocks_of(page or "")
+    weigh_names(blocks, named)
     labels = first_labels(blocks)
     if not any(labels):
         inside = any(b.article and label is None for b, label in zip(blocks, labels))
@@ -202,7 +273,7 @@ def main_text(page: str | None) -> str:
     last: dict[int, bool] = {}
     for b, label in zip(blocks, labels):
         before.append(last.get(b.article))
-        if label is not None and not (b.article and b.around):
+        if label or label is False and not b.article:
             last[b.article] = label
     last = {}
     kept = []
@@ -212,7 +283,7 @@ def main_text(page: str | None) -> str:
             keep = any(near) or not near if b.article else bool(near) and all(near)
         else:
             keep = label
-            if not (b.article and b.around):
+            if label or not b.article:
                 last[b.article] = label
         if keep:
             kept.append(b.text)

@@ -5,8 +5,8 @@ pivot: which vectors have it among their nearest, and at which place. A query's
 theirs by the footrule distance, summed over the inverted files of its pivots alone; the vectors whose orders are
 nearest are then ranked by their true distance.
 
-Blocks have a bounded number of vectors, and queries stream past each of them, so memory does not grow with the
-table. Every vector is indexed; only the pivots come from a sample.
+Blocks have a bounded number of vectors of one length, and queries stream past each of them, so memory does not grow
+with the table. Every vector is indexed; each block takes some of its own as pivots.
 """
 
 from __future__ import annotations
@@ -36,7 +36,10 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, places: int) -> np.n
 class Block:
     """Vectors with the inverted files of their pivots."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        # Blocks are dealt by hash and sorted by it, so their first vectors are a random sample.
+        pivots = np.unique(vectors[:2 * PIVOTS].astype(float), axis=0)
+        pivots = pivots[np.random.default_rng(0).permutation(len(pivots))[:PIVOTS]]
         self.ids, self.vectors, self.pivots = ids, vectors, pivots
         self.places = min(PLACES, len(pivots))
         order = np.concatenate([nearest_pivots(vectors[i:i + 5000].astype(float), pivots, self.places) for i in range(0, len(ids), 5000)])
@@ -67,7 +70,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id: str = "vec_
     """The k nearest vectors found for each query by Euclidean distance: query_id, rank (from 1), vec_id, score.
 
     A query finds no row with its own id. Ties go to the smaller id. Rows without an id, and vectors that are null,
-    zero or hold a null or non-finite component, take no part; neither do those of another length than the pivots.
+    zero or hold a null or non-finite component, take no part. Vectors are compared with those of equal length only.
     Repeated rows count once. With no more than k candidates all are returned; an empty table gives an empty result.
     """
     spark = vectors.sparkSession
@@ -79,36 +82,34 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id: str = "vec_
             & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
 
     rows = usable(vectors)
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(2 * PIVOTS).collect()
-    width = len(sample[0].v) if sample else 1
-    pivots = np.unique(np.array([r.v for r in sample if len(r.v) == width], float).reshape(-1, width), axis=0)
-    pivots = pivots[np.random.default_rng(0).permutation(len(pivots))[:PIVOTS]]
-    rows = rows.where(F.size("v") == width)
     blocks = max(-(-rows.count() // BLOCK), spark.sparkContext.defaultParallelism)
-    asked = usable(queries).where(F.size("v") == width)
-    both = rows.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"), "asks": F.lit(False)}).unionByName(
-        asked.withColumns({"block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), "asks": F.lit(True)}))
+    hashed = F.xxhash64("id")
+    both = rows.select("*", F.pmod(hashed, F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks")).unionByName(
+        usable(queries).select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks")))
+    both = both.distinct().withColumns({"width": F.size("v"), "shuffled": hashed})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, gathered, index = None, [], None
         for batch in batches:
-            block, asks = batch.column("block").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
-            ids = batch.column("id").to_numpy()
-            values = batch.column("v").flatten().to_numpy().reshape(-1, width)
-            cuts = np.flatnonzero((np.diff(block) != 0) | (np.diff(asks.astype(np.int8)) != 0)) + 1
+            width, block, ids = (batch.column(c).to_numpy() for c in ("width", "block", "id"))
+            asks = batch.column("asks").to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((np.diff(width) != 0) | (np.diff(block) != 0) | (np.diff(asks.astype(np.int8)) != 0)) + 1
             for lo, hi in zip([0, *cuts], [*cuts, len(ids)]):
-                if hi > lo and block[lo] != number:
-                    number, gathered, index = block[lo], [], None
-                if hi > lo and not asks[lo]:
-                    gathered.append((ids[lo:hi], values[lo:hi]))
-                elif hi > lo and gathered:
-                    index = index or Block(*map(np.concatenate, zip(*gathered)), pivots)
-                    order = nearest_pivots(values[lo:hi].astype(float), pivots, index.places)
-                    for i in range(lo, hi):
-                        found, distance = index.search(ids[i], values[i].astype(float), order[i - lo], k)
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), ids[i])), pa.array(found), pa.array(distance)],
+                if lo == hi:
+                    continue
+                if (width[lo], block[lo]) != number:
+                    number, gathered, index = (width[lo], block[lo]), [], None
+                values = batch.column("v").slice(lo, hi - lo).flatten().to_numpy().reshape(-1, width[lo])
+                if not asks[lo]:
+                    gathered.append((ids[lo:hi], values))
+                elif gathered:
+                    index = index or Block(*map(np.concatenate, zip(*gathered)))
+                    orders = nearest_pivots(values.astype(float), index.pivots, index.places)
+                    for query_id, query, order in zip(ids[lo:hi], values.astype(float), orders):
+                        found, distance = index.search(query_id, query, order, k)
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), query_id)), pa.array(found), pa.array(distance)],
                                                          names=["query_id", "vec_id", "score"])
 
-    found = both.distinct().repartition("block").sortWithinPartitions("block", "asks").mapInArrow(search, FOUND).distinct()
+    found = both.repartition("width", "block").sortWithinPartitions("width", "block", "asks", "shuffled", "id").mapInArrow(search, FOUND).distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

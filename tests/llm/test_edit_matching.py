@@ -1,6 +1,7 @@
 """Benchmark items in documents, against a plain edit-distance table, on texts made up for the test."""
 
 import random
+import re
 
 from pedalcast.llm import edit_matching as em
 from pedalcast.llm import queries
@@ -42,10 +43,11 @@ def test_matches_equal_all_pairs(spark):
     docs, items = corpus()
     want = sorted((d, i, n) for d, t in docs for i, x in items
                   if (n := table_distance(em.folded(x), em.folded(t))) <= int(em.ERROR_RATE * len(em.folded(x))))
+    short = sorted((d, 92, 0) for d, t in docs if re.search(r"(?<!\w)a b(?!\w)", em.folded(t)))
     frame = spark.createDataFrame([*docs, (500, None), (501, ""), (None, items[0][1])], "doc_id long, text string").selectExpr("*", "1 AS ref")
     tests = spark.createDataFrame([*items, (90, None), (91, ""), (92, "a b")], "item_id long, text string")
     got = em.matches(frame, tests).where("doc IS NOT NULL").select("doc", "item_id", "distance").collect()
-    assert sorted(map(tuple, got)) == want and len(want) > 30
+    assert sorted(map(tuple, got)) == sorted(want + short) and len(want) > 30 and 0 < len(short) < len(docs)
     kept = em.without_items(frame, tests)
     assert kept.columns == frame.columns
     assert {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, _, _ in want} | {500, 501}
@@ -58,3 +60,9 @@ def test_documents_that_hold_items(spark, sf0001):
     whole = {(d.doc_id, i) for d in docs for i, t in items if t in em.folded(d.text)}
     got = {(r.doc_id, r.item_id): r.distance for r in queries.benchmark_matches(spark, sf0001).collect()}
     assert {k for k, n in got.items() if n == 0} == whole and whole
+
+
+def test_short_items_are_whole_words():
+    matcher = em.Matcher(((1, "who was king lear?"), (2, "lear"), (3, "?")), em.ERROR_RATE)
+    assert matcher.search("q: who was king lear? an old man") == {1: 0, 2: 0, 3: 0}
+    assert matcher.search("who was king lear") == {2: 0} and matcher.search("they learn") == {}

@@ -29,3 +29,16 @@ def test_odd_vectors_and_ties(spark):
     assert sorted(map(tuple, got.collect())) == want
     assert permutation_index.nearest(df.limit(0), df.limit(0)).count() == 0
     assert permutation_index.nearest(df.where("vec_id < 3"), df.where("vec_id = 1")).count() == 2
+
+
+def test_vectors_of_several_lengths(spark):
+    """Rows made up for the test: each length has neighbours of its own, whichever row comes first."""
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=3 if i % 4 else 2).tolist()) for i in range(400)] + [(1000, [1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(map(tuple, permutation_index.nearest(df, df.where("vec_id % 50 = 0 OR vec_id % 50 = 7")).collect()))
+    want = []
+    for width in (2, 3):
+        same = [r for r in rows if len(r[1]) == width]
+        want += exact(same, [r for r in same if r[0] % 50 in (0, 7)])
+    assert got == sorted(want)
