@@ -1,11 +1,12 @@
 """Lines that documents share in the same order, found by pairwise alignment.
 
-A line, or a run of neighbouring lines, that hardly recurs by chance leads from each document to the first one that
-holds it. Only such pairs are aligned, so a line in many documents costs a row for each of them, never a row for each
+A line that is rare in its document, standing there once, or a run of neighbouring lines that hardly recurs by chance
+leads from each document to the first one that holds it, however many do. Only such pairs are aligned, so a line in many documents costs a row for each of them, never a row for each
 pair. The alignment is a
 patience diff: lines that are unique on both sides and keep their order pin it down, equal lines next to them extend
 it, and the stretches between are aligned in the same way. A stretch without unique lines is aligned by a longest common
-subsequence. Common blocks are deleted from the later document, and so are its further copies of the same passages.
+subsequence. Common blocks are deleted from the later document, and so are its further copies of the same passages,
+unless all that two documents have in common is a few words that any text may hold.
 
 Alignment works on line hashes; texts are read once to hash them and once to cut them.
 """
@@ -20,13 +21,13 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.session import checkpoint_root
 
-#: A line is rare if so few documents hold it. Lines of so many characters, alone or together, are repeated only by copying.
-FEW_DOCUMENTS, LONG_LINE = 20, 40
+#: Lines of so many characters, alone or together, are repeated only by copying; documents that share less keep it.
+LONG_LINE = 40
 
 
 def long_runs(lines: np.ndarray, sizes: np.ndarray, rows: np.ndarray, long: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +48,15 @@ def long_runs(lines: np.ndarray, sizes: np.ndarray, rows: np.ndarray, long: int)
     return rows[starts], keys.astype(np.int64)
 
 
+def standing_once(lines: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Whether each line occurs once only in its row."""
+    order = np.lexsort((lines, rows))
+    same = (np.diff(lines[order]) == 0) & (np.diff(rows[order]) == 0)
+    once = np.empty(len(lines), bool)
+    once[order] = ~(np.append(same, False) | np.insert(same, 0, False)) if len(lines) else True
+    return once
+
+
 def common_lengths(ours: list[int], theirs: list[int]) -> list[int]:
     """Length of the longest common subsequence of our lines and each prefix of theirs, all prefixes in one number's bits."""
     masks: dict[int, int] = {}
@@ -142,11 +152,12 @@ def shared_lines(ours: list[int], sizes: list[int], theirs: list[int], long: int
     return [places[i] for i in found]
 
 
-def without_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", few: int = FEW_DOCUMENTS, long: int = LONG_LINE) -> DataFrame:
+def without_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", long: int = LONG_LINE) -> DataFrame:
     """docs, all columns, with `text` cut, and n_lines and n_removed added, which replace columns of those names.
 
     Lines end at a line feed; white space around them does not matter, and blank lines are never removed. The later
     document is that with the larger id; a null id counts as the smallest, and rows that share an id keep their lines.
+    Two documents that share fewer than `long` characters in order keep them, however many others hold them too.
     Lines are judged on the input. Null texts stay null.
     """
     spark = docs.sparkSession
@@ -155,32 +166,29 @@ def without_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text"
     trimmed = F.transform(F.split(docs[text], "\n"), lambda x: F.trim(F.regexp_replace(x, "[\t\r\f\x0b]", " ")))
     folder = f"{checkpoint_root(spark)}/lines-{uuid.uuid4().hex}"
 
-    names = ["doc", "ref", "hashes", "sizes", "short", "runs"]
+    names = ["doc", "ref", "hashes", "sizes", "keys"]
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, sizes = batch.column("hashes"), batch.column("sizes").flatten().to_numpy()
             lines, rows = hashes.flatten().to_numpy(), np.repeat(np.arange(len(batch)), hashes.value_lengths().to_numpy())
-
-            def lists(rows: np.ndarray, keys: np.ndarray) -> pa.ListArray:
-                return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(len(batch) + 1)), pa.int32()), pa.array(keys))
-
-            short, full = (sizes > 0) & (sizes < long), sizes > 0
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("ref"), hashes, batch.column("sizes"), lists(rows[short], lines[short]),
-                                              lists(*long_runs(lines[full], sizes[full], rows[full], long))], names=names)
+            full = sizes > 0
+            lines, sizes, rows = lines[full], sizes[full], rows[full]
+            once = standing_once(lines, rows)
+            in_runs, runs = long_runs(lines, sizes, rows, long)
+            rows, keys = np.concatenate([rows[once], in_runs]), np.concatenate([lines[once], runs])
+            order = np.argsort(rows, kind="stable")
+            bounds = pa.array(np.searchsorted(rows[order], np.arange(len(batch) + 1)), pa.int32())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names[:4]), pa.ListArray.from_arrays(bounds, pa.array(keys[order]))], names=names)
 
     (docs.where(docs[text].isNotNull()).select(doc.alias("doc"), ref.alias("ref"), trimmed.alias("lines"))
      .select("doc", "ref", F.transform("lines", lambda x: F.when(x != "", F.xxhash64(x)).otherwise(F.lit(0))).alias("hashes"),
              F.transform("lines", F.length).alias("sizes"))
-     .mapInArrow(add_keys, "doc long, ref long, hashes array<long>, sizes array<int>, short array<long>, runs array<long>").write.parquet(folder))
+     .mapInArrow(add_keys, "doc long, ref long, hashes array<long>, sizes array<int>, keys array<long>").write.parquet(folder))
     lines = spark.read.parquet(folder)
 
-    def keys(column: str, is_long: bool) -> Column:
-        return F.transform(F.array_distinct(column), lambda x: F.struct(x.alias("line"), F.lit(is_long).alias("long")))
-
-    each = lines.select("doc", "ref", F.explode(F.concat(keys("short", False), keys("runs", True))).alias("key")).select("doc", "ref", "key.line", "key.long")
-    firsts = each.groupBy("line").agg(F.min(F.struct("doc", "ref")).alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"),
-                                      F.max("long").alias("long")).where((F.col("last") > F.col("first.doc")) & ((F.col("n") <= few) | F.col("long")))
+    each = lines.select("doc", "ref", F.explode(F.array_distinct("keys")).alias("line"))
+    firsts = each.groupBy("line").agg(F.min(F.struct("doc", "ref")).alias("first"), F.max("doc").alias("last")).where(F.col("last") > F.col("first.doc"))
     pairs = each.join(firsts.select("line", "first"), "line").where(F.col("doc") > F.col("first.doc")).select(
         "ref", F.col("first.ref").alias("earlier")).distinct()
     texts = lines.select("ref", "hashes", "sizes").dropDuplicates(["ref"])
@@ -190,7 +198,9 @@ def without_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text"
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                found = [shared_lines(*row, long) for row in zip(*(part.column(c).to_pylist() for c in ("hashes", "sizes", "theirs")))]
+                rows = list(zip(*(part.column(c).to_pylist() for c in ("hashes", "sizes", "theirs"))))
+                found = [shared_lines(*row, long) for row in rows]
+                found = [common if sum(sizes[i] for i in common) >= long else [] for common, (_, sizes, _) in zip(found, rows)]
                 yield pa.RecordBatch.from_arrays([part.column("ref"), pa.array(found, pa.list_(pa.int32()))], names=["ref", "common"])
 
     common = both.select("ref", "hashes", "sizes", "theirs").mapInArrow(align, "ref long, common array<int>").where(F.size("common") > 0)
