@@ -33,10 +33,20 @@ def cut_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates; rows without an id stay."""
-    found = circulant_minhash.near_duplicates(docs)
-    copies = found.where("component < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document, that with the smallest id, of each group of near duplicates; rows without an id stay.
+
+    Documents are told apart by id and text, so a repeated id does not take other texts along. Of rows that are equal
+    in both, one stays.
+    """
+    this = F.xxhash64("doc_id", "text")
+    found = circulant_minhash.near_duplicates(docs.where("doc_id IS NOT NULL").select(this.alias("this"), "text"), id="this")
+    known = docs.where("doc_id IS NOT NULL").select("doc_id", this.alias("this")).groupBy("this").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+    groups = found.select("this", "component").distinct().join(known, "this")
+    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "this")).alias("first"))
+    judged = groups.join(first, "component").select(F.col("this").alias("_this"), (F.col("first.this") != F.col("this")).alias("copy"), "rows")
+    unique = docs.join(judged.where("copy OR rows > 1"), this == F.col("_this"), "left_anti")
+    repeated = docs.join(judged.where("NOT copy AND rows > 1"), this == F.col("_this"), "left_semi")
+    return unique.unionByName(repeated.dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
