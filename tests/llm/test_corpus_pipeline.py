@@ -23,5 +23,16 @@ def test_odd_rows_pass_every_stage(spark, sf0001):
     docs = spark.createDataFrame(rows, "doc_id long, text string, component string, n_lines int")
     for name, stage in corpus_pipeline.STAGES:
         kept = stage(spark, docs, sf0001)
-        assert kept.count() == len(rows), name
+        # Equal rows are copies of each other: one stays where near duplicates go.
+        assert kept.count() == len(rows) - (name == "near_duplicates"), name
         assert stage(spark, docs.limit(0), sf0001).count() == 0, name
+
+
+def test_near_copies_under_repeated_ids(spark, sf0001):
+    """Rows made up for the test: a repeated id loses its copied text only, and equal rows leave one."""
+    words = [f"word{i}" for i in range(60)]
+    first, near, other = " ".join(words), " ".join([*words, "more"]), "quite another text that nobody has copied"
+    rows = [(1, first), (2, near), (2, other), (3, other + " yet"), (1, first), (None, first), (None, first), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = dict(corpus_pipeline.STAGES)["near_duplicates"](spark, docs, sf0001).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (2, other), (3, other + " yet"), (None, first), (None, first), (4, None), (5, "")], key=str)
