@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.operators.components import connected_components
-from pedalcast.llm.text_hashing import shingles, slices, words_of
+from pedalcast.llm.text_hashing import parts, shingles, shingles_of, slices, words_of
 
 RING = 1 << 20
 #: A pair with similarity 0.8 is missed with probability (1 - 0.8**4)**32, below one in ten million.
@@ -46,7 +46,7 @@ def signatures(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in parts(batches):
         ids, texts = batch.column(0), batch.column(1).to_pylist()
         for lo, hi in slices(texts, 1 << 20):
             found, bounds = shingles(words_of(texts[lo:hi], fold_case=True), size)
@@ -76,7 +76,7 @@ def links_within(ids: np.ndarray, texts: list[str], blocks: np.ndarray, size: in
     An inverted index of the shingles counts what a text shares with all others. Once texts are known to belong
     together, links among them are not followed further.
     """
-    found, bounds = shingles(words_of(texts, fold_case=True), size)
+    found, bounds = shingles_of(texts, size, fold_case=True)
     n, sets = np.diff(bounds), len(texts)
     _, names = np.unique(found, return_inverse=True)
     owner = np.repeat(np.arange(sets), n)

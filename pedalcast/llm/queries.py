@@ -77,7 +77,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    model = toxicity.train(toxicity.labelled_sample(docs, labels))
+    model = toxicity.train_on_labels(docs, labels)
     return toxicity.score(docs, model, name="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 

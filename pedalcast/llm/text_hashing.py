@@ -6,9 +6,11 @@ prefix sums divided by the base's power at its start. All arithmetic is modulo 2
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -90,6 +92,21 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return found[new], np.searchsorted(text[new], np.arange(len(n) + 1))
 
 
+def shingles_of(texts: list[str | None], size: int, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """`shingles` of the texts' words, with no more than a megabyte of text hashed at once."""
+    found, bounds = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for lo, hi in slices(texts, 1 << 20):
+        some, ends = shingles(words_of(texts[lo:hi], fold_case), size)
+        found.append(some)
+        bounds.append(ends[1:] + bounds[-1][-1])
+    return np.concatenate(found), np.concatenate(bounds)
+
+
+def parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller ones, so that few texts at a time become Python strings."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
+
+
 def slices(texts: list[str | None], limit: int = 8 << 20) -> list[tuple[int, int]]:
     """Consecutive ranges of the texts with about `limit` characters each, or one longer text."""
     found, start, size = [], 0, 0

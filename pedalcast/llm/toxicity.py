@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalcast.llm.text_hashing import FOLDED_VALUES, IS_SPACE, mix, slices
+from pedalcast.llm.text_hashing import FOLDED_VALUES, IS_SPACE, mix, parts, slices
 
 #: Labelled texts that training takes at most: those with the smallest hashes of their ids.
 TRAINING_TEXTS = 20_000
@@ -89,7 +89,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Toxi
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 << BITS), np.int64)
-        for batch in batches:
+        for batch in parts(batches):
             texts, labels = batch.column(0).to_pylist(), batch.column(1).to_numpy()
             for lo, hi in slices(texts, SLICE):
                 owner, number = held_by(texts[lo:hi])
@@ -113,7 +113,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Toxi
     chosen = ratio != 0
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             texts = batch.column(0).to_pylist()
             for lo, hi in slices(texts, SLICE):
                 owner, number = held_by(texts[lo:hi], chosen)
@@ -148,7 +148,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str =
     kept = [c for c in docs.columns if c.lower() != name.lower()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             scores = score_texts(shared.value, batch.column(batch.schema.get_field_index(text)).to_pylist())
             columns = [batch.column(batch.schema.get_field_index(c)) for c in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(scores)], names=[*kept, name])
@@ -160,4 +160,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id: str = "doc_id", limi
     """Texts with labels, at most `limit` of them: those whose ids have the smallest hashes, the same in every run."""
     chosen = labels.where(F.col(id).isNotNull() & F.col("toxic").isNotNull()).groupBy(id).agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64(id), id).limit(limit)
-    return docs.select(id, "text").join(F.broadcast(chosen), id).select("text", "toxic").repartition(8).cache()
+    return docs.select(id, "text").join(F.broadcast(chosen), id).select("text", "toxic").repartition(8)
+
+
+def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on the labelled sample, which is kept in memory only as long as that takes."""
+    sample = labelled_sample(docs, labels).persist()
+    model = train(sample)
+    sample.unpersist()
+    return model
