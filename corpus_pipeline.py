@@ -19,7 +19,7 @@ TOXIC = 0.7
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the labels table does not find toxic."""
-    model = toxicity.train(toxicity.labelled_sample(docs, read_table(spark, sf_dir, "labels")))
+    model = toxicity.train_on_labels(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.score(docs, model, name="_toxicity").where(F.col("_toxicity") < TOXIC).drop("_toxicity")
 
 
