@@ -6,19 +6,22 @@ signature. Coordinates form bands; documents that agree in a band may be near du
 full shingle sets.
 
 Documents with equal sets are one text from the start. Texts that share bands, directly or through others, form a
-candidate group. Only ids and band keys move until then; each text of a group then moves once to the task that
-compares the group. A large group is dealt out in pairs of blocks. A task returns a spanning forest of the links it
-confirmed, never pairs, so groups of any size keep all links that matter for who belongs together.
+candidate group. Only ids and band keys move until then; each text of a small group then moves once to the task that
+compares the group. A large group is split into levels by the size of the sets, so wide that sets can only be similar
+enough within a level or between neighbouring ones, and levels into blocks that fit memory; pairs of such blocks are
+compared. A task returns a spanning forest of the links it confirmed, never pairs, so groups of any size keep all links
+that matter for who belongs together.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.operators.components import connected_components
@@ -27,8 +30,8 @@ from pedalcast.llm.text_hashing import parts, shingles, shingles_of, slices, wor
 RING = 1 << 20
 #: A pair with similarity 0.8 is missed with probability (1 - 0.8**4)**32, below one in ten million.
 BANDS, ROWS = 32, 4
-#: Texts of a candidate group that are compared in one block.
-BLOCK = 1000
+#: Shingles of a candidate group that are compared in one block, about; a short text counts as LEAST of them.
+BLOCK, LEAST = 500_000, 500
 
 _rng = np.random.default_rng(7)
 SCATTER = _rng.permutation(RING).astype(np.int32)
@@ -74,7 +77,7 @@ def links_within(ids: np.ndarray, texts: list[str], blocks: np.ndarray, size: in
     """A spanning forest of the links among the texts; if there are two blocks, of the links between them.
 
     An inverted index of the shingles counts what a text shares with all others. Once texts are known to belong
-    together, links among them are not followed further.
+    together, links among them are not followed further, and once all do, the rest need no look.
     """
     found, bounds = shingles_of(texts, size, fold_case=True)
     n, sets = np.diff(bounds), len(texts)
@@ -85,7 +88,9 @@ def links_within(ids: np.ndarray, texts: list[str], blocks: np.ndarray, size: in
     two = blocks.min() != blocks.max()
     root, forest = np.arange(sets), []
     for i in range(sets):
-        if two and blocks[i] != blocks.min():
+        if len(forest) == sets - 1:
+            break
+        if not n[i] or two and blocks[i] != blocks.min():
             continue
         mine = names[bounds[i]:bounds[i + 1]]
         shared = np.zeros(sets, np.int64)
@@ -100,6 +105,28 @@ def links_within(ids: np.ndarray, texts: list[str], blocks: np.ndarray, size: in
     return forest
 
 
+def dealt_out(members: DataFrame, percent: int) -> DataFrame:
+    """Block of each member (id, component, load, n_shingles) of the candidate groups, and the blocks to compare it with.
+
+    Sets whose sizes differ by more than the asked similarity allows are at least two levels apart. A group that fits
+    one block has one level.
+    """
+    width = math.log(100 / percent) + 1e-6
+    whole = members.groupBy("component").agg((F.sum("load") > BLOCK).alias("large"))
+    members = members.join(whole, "component").select(
+        "id", "component", "load", F.when(F.col("large"), F.floor(F.log("n_shingles") / width)).otherwise(0).alias("level"))
+    sizes = members.groupBy("component", "level").agg(F.ceil(F.sum("load") / BLOCK).alias("blocks"))
+
+    def numbered(level: str, block: Column) -> Column:
+        return F.col(level) * (1 << 32) + block
+
+    near = sizes.select("component", F.explode(F.array(*(F.col("level") + step for step in (-1, 0, 1)))).alias("level"),
+                        F.col("level").alias("other"), F.col("blocks").alias("there"))
+    return members.join(sizes, ["component", "level"]).join(near, ["component", "level"]).select(
+        "id", "component", numbered("level", F.pmod(F.xxhash64("id"), "blocks")).alias("block"),
+        F.transform(F.sequence(F.lit(0).cast("long"), F.col("there") - 1), lambda other: numbered("other", other)).alias("others")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Per row of `docs`: id, n_shingles (size of its set) and component (smallest id linked with it, itself included).
 
@@ -111,24 +138,20 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     signed = rows.mapInArrow(lambda batches: sign(batches, size), SIGNED).checkpoint()
     some = signed.where("n_shingles > 0 AND id IS NOT NULL")
-    sets = some.groupBy("set_a", "set_b").agg(F.min("id").alias("first"), F.first("bands").alias("bands"))
+    sets = some.groupBy("set_a", "set_b").agg(F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     keys = sets.select("first", F.posexplode("bands").alias("band", "key"))
     shared = keys.groupBy("band", "key").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least < most")
     groups = connected_components(keys.join(shared, ["band", "key"]).select(F.col("first").alias("a"), F.col("least").alias("b")))
 
-    # Blocks of a group: as many as its size asks for, filled by hash.
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                        lambda other: F.struct(F.least("block", other).alias("x"), F.greatest("block", other).alias("y")))
-    texts = rows.join(dealt.select("id", "component", "block", "blocks"), "id").select(
-        "id", "text", "component", "block", F.explode(pairs).alias("pair"))
+    members = sets.select(F.col("first").alias("id"), F.greatest("n_shingles", F.lit(LEAST)).alias("load"), "n_shingles").join(groups, "id")
+    texts = rows.join(dealt_out(members, percent), "id").withColumn("other", F.explode("others")).select(
+        "id", "text", "component", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         found = links_within(group["id"].to_numpy(), group["text"].tolist(), group["block"].to_numpy(), size, percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    confirmed = texts.where(F.length("text") > 0).groupBy("component", "pair.x", "pair.y").applyInPandas(compare, "a long, b long")
+    confirmed = texts.where(F.length("text") > 0).groupBy("component", "x", "y").applyInPandas(compare, "a long, b long")
     copies = some.groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
     same = some.join(copies, ["set_a", "set_b"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
     components = connected_components(confirmed.unionByName(same))

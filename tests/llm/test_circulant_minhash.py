@@ -56,6 +56,32 @@ def test_equals_brute_force(spark, monkeypatch):
     assert len({c for _, _, c in want}) < len(want) - 20
 
 
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    """Every group is split, one of texts that grow word by word and one whose id also has a blank text included."""
+    monkeypatch.setattr(cm, "BLOCK", 120)
+    monkeypatch.setattr(cm, "LEAST", 20)
+    words = [f"w{i}" for i in range(160)]
+    rows = corpus(8) + [(1000 + n, " ".join(words[:n])) for n in range(40, 160, 6)] + [(1000 + 40, " ")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for percent in (80, 100):
+        got = cm.near_duplicates(df, percent=percent).collect()
+        assert sorted((r.doc_id, r.n_shingles, r.component) for r in got) == brute(rows, percent=percent)
+
+
+def test_sets_of_similar_size_meet(spark):
+    members = spark.createDataFrame([(i, 7, 500, 50 + i) for i in range(3000)], "id long, component long, load long, n_shingles long")
+    dealt = cm.dealt_out(members, 85).collect()
+    block = {r.id: r.block for r in dealt}
+    others = {}
+    for r in dealt:
+        others.setdefault(r.id, set()).update(r.others)
+    for i in range(0, 3000, 7):
+        for j in range(i, 3000, 13):
+            if 100 * (50 + i) >= 85 * (50 + j):
+                assert block[j] in others[i] and block[i] in others[j]
+    assert len(others[0]) < len(set(block.values())) / 2
+
+
 def test_blocks_of_a_large_group_keep_its_links():
     rows = [(i, t) for i, t in corpus(5) if t and t.strip()]
     ids, texts = np.array([i for i, _ in rows]), [t for _, t in rows]
