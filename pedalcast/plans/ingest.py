@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.functions import timeutil as tu
-from pedalcast.operators import identity, ingest, quality
+from pedalcast.operators import identity, ingest, quality, rebalancing
 from pedalcast.sources import trip_csv, weather
 from pedalcast.sources.tables import read_table
 
@@ -271,3 +271,9 @@ FROM s GROUP BY 1, 2
 def station_bike_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes each station needs at the start of a day so that departures never outrun arrivals."""
     return ingest.bike_needs(read_table(spark, data_dir, "rides"))
+
+
+def truck_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly truck moves from stations that gained bikes during the day to stations that lost them."""
+    rides = read_table(spark, data_dir, "rides")
+    return rebalancing.truck_moves(ingest.bike_needs(rides), rebalancing.station_places(rides))
