@@ -43,9 +43,10 @@ def moves(km: np.ndarray, gains: np.ndarray, losses: np.ndarray) -> np.ndarray:
     near = np.full(km.shape, np.inf)
     near[:real[0], :real[1]] = km[:real[0], :real[1]]
     for i, j in zip(*np.unravel_index(np.argsort(near, axis=None, kind="stable"), km.shape)):
-        moved[i, j] = bikes = min(gives[i], gets[j])
-        gives[i] -= bikes
-        gets[j] -= bikes
+        if gives[i] and gets[j]:
+            moved[i, j] = bikes = min(gives[i], gets[j])
+            gives[i] -= bikes
+            gets[j] -= bikes
     better = True
     while better:
         better = False
@@ -84,5 +85,7 @@ def truck_moves(needs: DataFrame, places: DataFrame) -> DataFrame:
     """
     ship_package_by_value()
     gains = needs.select("station_name", "date", (F.col("arrivals") - F.col("departures")).alias("gain")).where("gain <> 0")
-    return gains.join(places, "station_name").groupBy("date").applyInPandas(
+    # A date's rows are few but take long to plan, so they are dealt out by number: Spark would merge partitions this small.
+    tasks = int(needs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return gains.join(places, "station_name").repartition(tasks, "date").groupBy("date").applyInPandas(
         night_plan, "date date, from_station string, to_station string, bikes long, km double")
