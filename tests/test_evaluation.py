@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import threading
 from dataclasses import replace
 
 import pytest
@@ -36,6 +37,24 @@ def test_tuning_saves_the_best(spark, sf0001, tmp_path):
     assert (boosted.getNumTrees, boosted.getOrDefault("maxDepth")) == (found.trees[0], found.max_depth[0])
 
 
+@pytest.fixture
+def first_fits_meet(monkeypatch):
+    """The first two fits each wait until the other has begun."""
+    fit, both, calls = mo.fit, threading.Barrier(2, timeout=60), iter(range(100))
+
+    def meeting(*args):
+        if next(calls) < 2:
+            both.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(mo, "fit", meeting)
+
+
+def test_depths_are_fitted_side_by_side(spark, sf0001, tmp_path, first_fits_meet):
+    settings = replace(SMALL, seed=12)
+    assert evaluation.demand_model_tuning(spark, sf0001, [(2, 2), (3, 2)], settings, str(tmp_path / "bundle")).count() == 2
+
+
 def test_station_errors(spark, sf0001):
     found = evaluation.station_forecast_error(spark, sf0001, SMALL).toPandas().set_index("start_station_name")
     demand = read_table(spark, sf0001, "demand_history").toPandas()
