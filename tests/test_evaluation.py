@@ -55,6 +55,10 @@ def test_depths_are_fitted_side_by_side(spark, sf0001, tmp_path, first_fits_meet
     assert evaluation.demand_model_tuning(spark, sf0001, [(2, 2), (3, 2)], settings, str(tmp_path / "bundle")).count() == 2
 
 
+def test_encodings_are_fitted_side_by_side(spark, sf0001, first_fits_meet):
+    assert evaluation.encoding_errors(spark, sf0001, replace(SMALL, trees=2, seed=13)).count() == 2
+
+
 def test_station_errors(spark, sf0001):
     found = evaluation.station_forecast_error(spark, sf0001, SMALL).toPandas().set_index("start_station_name")
     demand = read_table(spark, sf0001, "demand_history").toPandas()
