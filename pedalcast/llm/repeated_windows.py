@@ -29,8 +29,10 @@ from pedalcast.session import checkpoint_root
 
 #: Characters of the texts that share a range of anchors, about; a range is settled in one piece.
 RANGE = 8 << 20
-#: Characters whose windows are hashed at once.
-SLICE = 1 << 20
+#: Characters whose windows are hashed at once; some fifteen arrays of eight bytes for each are alive then.
+SLICE = 1 << 18
+#: Characters whose segments are settled and sent together; Arrow's batches count rows, and may hold any amount of text.
+TOGETHER = 4 << 20
 PLACE = np.uint64((1 << 28) - 1)
 LISTS = ["anchor", "whole", "doc", "ref", "start", "windows"]
 SEGMENTS = "part int, " + ", ".join(f"{c} array<{'int' if c in ('start', 'windows') else 'long'}>" for c in LISTS)
@@ -106,33 +108,36 @@ def repeated(doc: np.ndarray, starts: np.ndarray, earlier: bool) -> np.ndarray:
 
 
 def cut(batches: Iterator[pa.RecordBatch], rule: Rule, parts: int) -> Iterator[pa.RecordBatch]:
-    """Segments by range of their anchors. Those settled among the rows at hand have the anchor 0."""
+    """Segments by range of their anchors. Those settled among the texts at hand have the anchor 0."""
     for batch in batches:
-        docs, refs, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist()
-        found = []
-        for lo, hi in slices(texts, SLICE):
-            values, bounds = symbols(texts[lo:hi], rule.words)
-            first, count, anchor, whole = segments(values, bounds, rule)
-            text = np.searchsorted(bounds, first, side="right") - 1
-            found.append((anchor | np.uint64(1), whole, docs[lo:hi][text], refs[lo:hi][text], (first - bounds[text]).astype(np.int32), count.astype(np.int32)))
-        if not found:
-            continue
-        anchor, whole, doc, ref, start, count = map(np.concatenate, zip(*found))
-        order, _, starts = groups_of(whole)
-        gone = repeated(doc[order], starts, rule.earlier)
-        sent = ~gone
-        if not rule.earlier:
-            sent[starts] = True  # one of each goes on, for others to meet
-        rows = np.concatenate([order[sent], order[gone]])
-        anchor, whole = anchor[rows], whole[rows]
-        anchor[sent.sum():] = whole[sent.sum():] = 0
-        part = (np.where(anchor > 0, anchor, ref[rows].view(np.uint64)) >> np.uint64(33)) % np.uint64(parts)
-        by_part = np.argsort(part, kind="stable")
-        offsets = pa.array(np.searchsorted(part[by_part], np.arange(parts + 1)).astype(np.int32))
-        rows = rows[by_part]
-        columns = [anchor[by_part].view(np.int64), whole[by_part].view(np.int64), doc[rows], ref[rows], start[rows], count[rows]]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), *(pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns)],
-                                         names=["part", *LISTS])
+        for lo, hi in slices(batch.column(2).to_pylist(), TOGETHER):
+            yield cut_texts(batch.slice(lo, hi - lo), rule, parts)
+
+
+def cut_texts(batch: pa.RecordBatch, rule: Rule, parts: int) -> pa.RecordBatch:
+    docs, refs, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist()
+    found = []
+    for lo, hi in slices(texts, SLICE):
+        values, bounds = symbols(texts[lo:hi], rule.words)
+        first, count, anchor, whole = segments(values, bounds, rule)
+        text = np.searchsorted(bounds, first, side="right") - 1
+        found.append((anchor | np.uint64(1), whole, docs[lo:hi][text], refs[lo:hi][text], (first - bounds[text]).astype(np.int32), count.astype(np.int32)))
+    anchor, whole, doc, ref, start, count = map(np.concatenate, zip(*found))
+    order, _, starts = groups_of(whole)
+    gone = repeated(doc[order], starts, rule.earlier)
+    sent = ~gone
+    if not rule.earlier:
+        sent[starts] = True  # one of each goes on, for others to meet
+    rows = np.concatenate([order[sent], order[gone]])
+    anchor, whole = anchor[rows], whole[rows]
+    anchor[sent.sum():] = whole[sent.sum():] = 0
+    part = (np.where(anchor > 0, anchor, ref[rows].view(np.uint64)) >> np.uint64(33)) % np.uint64(parts)
+    by_part = np.argsort(part, kind="stable")
+    offsets = pa.array(np.searchsorted(part[by_part], np.arange(parts + 1)).astype(np.int32))
+    rows = rows[by_part]
+    columns = [anchor[by_part].view(np.int64), whole[by_part].view(np.int64), doc[rows], ref[rows], start[rows], count[rows]]
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), *(pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns)],
+                                      names=["part", *LISTS])
 
 
 def by_key(batches: Iterator[pa.RecordBatch], key: str, each: bool = False) -> Iterator[pa.Table]:
@@ -244,7 +249,8 @@ def remove(docs: DataFrame, id: str, text: str, rule: Rule, compare: Callable[[p
         {"doc": F.coalesce("id", F.lit(-(1 << 63))), "ref": F.xxhash64("id", "text")})
     parts = 1 + (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // RANGE
     folder = f"{checkpoint_root(spark)}/segments-{uuid.uuid4().hex}"
-    (rows.select("doc", "ref", "text").mapInArrow(lambda b: cut(b, rule, parts), SEGMENTS).repartition("part").sortWithinPartitions("part")
+    # A range to a task: Arrow hands a task's lists over at once, however many ranges they come from.
+    (rows.select("doc", "ref", "text").mapInArrow(lambda b: cut(b, rule, parts), SEGMENTS).repartitionById(parts, F.col("part"))
      .mapInArrow(lambda b: settle_part(b, rule), SETTLED).write.parquet(folder))
     settled = spark.read.schema(SETTLED).parquet(folder)
     texts = rows.select("id", "doc", "ref", "text")  # the same columns in both joins below, so that texts are shuffled once
