@@ -14,8 +14,7 @@ from pedalcast.operators import model as mo
 from pedalcast.plans import workspace
 from pedalcast.plans.dashboard import history
 from pedalcast.plans.forecasting import saved_bundle, train_bundle
-from pedalcast.plans.refresh import month_weather
-from pedalcast.sources import trip_csv
+from pedalcast.plans.refresh import month_weather, stage_lines
 from pedalcast.sources.tables import read_table, table_path
 
 DEFAULT_MONTH = "2025-01"
@@ -60,6 +59,17 @@ def bundle_before(spark: SparkSession, data_dir: str, demand: DataFrame, month:
     return mo.load_bundle(spark, path) or train_bundle(spark, demand, path, settings)
 
 
+def landed_counts(lines: DataFrame, stage_dir: str) -> DataFrame:
+    """Valid trips of each start station and hour, from landed lines.
+
+    The lines are parsed into a table at ``stage_dir`` first: parsing and counting in one step make more code
+    than Java takes in a method, and Spark would go through it uncompiled, row by row.
+    """
+    trips, _ = stage_lines(lines, stage_dir)
+    hour = tu.floor_to_hour(F.col("started_at")).alias("hour_timestamp")
+    return ingest.valid_trips(trips).groupBy("start_station_name", hour).agg(F.count("*").alias("trips"))
+
+
 def review(forecast: DataFrame, counts: DataFrame) -> DataFrame:
     """Forecast and actual trips of each station over the forecast's hours; an hour without trips counts as 0.
 
@@ -84,8 +94,7 @@ def forecast_review(spark: SparkSession, data_dir: str, month: str = DEFAULT_MON
     bundle = bundle_before(spark, data_dir, before, month, settings)
     hours = forecast_hours(read_table(spark, data_dir, "weather_responses"), month)
     # Stored once: the review reads it for its hours and for its values.
-    stored = f"{workspace.run_dir(spark, 'review')}/forecast"
-    score_hours(bundle, hours, analytics.station_dimension(before)).write.parquet(stored)
-    trips = ingest.valid_trips(trip_csv.scan_trips(read_table(spark, data_dir, "trip_lines")))
-    counts = trips.groupBy("start_station_name", tu.floor_to_hour(F.col("started_at")).alias("hour_timestamp")).agg(F.count("*").alias("trips"))
-    return review(spark.read.parquet(stored), counts)
+    run = workspace.run_dir(spark, "review")
+    score_hours(bundle, hours, analytics.station_dimension(before)).write.parquet(f"{run}/forecast")
+    counts = landed_counts(read_table(spark, data_dir, "trip_lines"), f"{run}/staged_lines")
+    return review(spark.read.parquet(f"{run}/forecast"), counts)

@@ -131,6 +131,18 @@ def test_review_counts_idle_hours(spark):
     assert found == {"A": (4, 6, 8.0, 2.0), "B": (4, 0, 8.0, 2.0), "C": (4, 7, None, None)}
 
 
+def test_landed_trips_are_counted_in_compiled_code(spark, tmp_path):
+    # Trips made up for the test.
+    texts = ["started_at,ended_at,start_station_name,start_lat,start_lng", *[f"2025-01-01 0{h}:10:00,2025-01-01 0{h}:30:00,A,40.7,-73.9" for h in (1, 1, 2)]]
+    lines = spark.createDataFrame([("202501.zip", "202501.csv", i + 1, text) for i, text in enumerate(texts)], "archive string, member string, line_no long, line string")
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        counts = weather_forecast.landed_counts(lines, str(tmp_path / "staged")).collect()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+    assert sorted((r.start_station_name, r.hour_timestamp.hour, r.trips) for r in counts) == [("A", 1, 2), ("A", 2, 1)]
+
+
 def test_review_of_the_landed_month(spark, sf0001):
     found = weather_forecast.forecast_review(spark, sf0001, settings=SMALL).toPandas()
     assert found.hours.nunique() == 1 and found.hours[0] > 700 and found.actual_trips.sum() > 0
